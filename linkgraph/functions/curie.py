@@ -11,7 +11,7 @@ from linkgraph.functions.text import WHITESPACE_CLASS, strip_ws
 ID_SHAPED_NAME = r"^[A-Za-z][A-Za-z0-9]*[:_][0-9]+$"
 
 # Cross-reference IRI shapes.
-OBO_IRI = r"/obo/([A-Za-z]+)_([^\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+)$"
+OBO_IRI = r"/obo/([A-Za-z]+)_(" + "[^" + WHITESPACE_CLASS[1:-1] + "]" + r"+)$"
 EFO_IRI = r"(?i)/efo/(EFO_[0-9]+)"
 
 
