@@ -6,7 +6,9 @@ from linkgraph.functions.text import (
     blank_to_null,
     clean_text,
     is_missing,
+    is_missing_trimmed,
     is_null_token,
+    null_if_missing,
     strip_ws,
 )
 from linkgraph.functions.curie import (
@@ -25,6 +27,8 @@ __all__ = [
     "disease_curie",
     "id_prefix",
     "is_missing",
+    "is_missing_trimmed",
+    "null_if_missing",
     "is_null_token",
     "is_unlabeled",
     "prefix_or_empty",

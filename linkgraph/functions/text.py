@@ -1,9 +1,10 @@
 """Whitespace and missing-value handling as native Spark column expressions.
 
-Spark's ``trim`` removes only the space character; exports carry tabs and
-other Unicode blanks, so trimming is a regular expression over the Unicode
-White_Space set (plus the ASCII separators that Python's ``str.strip`` also
-removes). The same character class is valid in Java and RE2 regex syntax.
+Spark's one-argument ``trim`` removes only the space character; exports carry
+tabs and other Unicode blanks. Trimming therefore uses ``btrim`` with the
+Unicode White_Space set (plus the ASCII separators that Python's ``str.strip``
+also removes), which runs without a regular expression. ``WHITESPACE_CLASS``
+is the same set as a character class valid in Java and RE2 regex syntax.
 """
 
 from __future__ import annotations
@@ -19,7 +20,12 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 
-_EDGE_WS = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+# The same characters as a plain string, for ``btrim``.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Text values that spreadsheet-style exports use for "no value".
 NULL_TOKENS = ("NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA>")
@@ -31,7 +37,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing white space of any kind; null stays null."""
-    return F.regexp_replace(_col(c), _EDGE_WS, "")
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def is_null_token(c: Column | str) -> Column:
@@ -48,7 +54,18 @@ def is_missing(c: Column | str) -> Column:
 
 def clean_text(c: Column | str) -> Column:
     """Trimmed value, or null when the value is missing."""
-    return F.when(is_missing(c), F.lit(None).cast("string")).otherwise(strip_ws(c))
+    return null_if_missing(strip_ws(c))
+
+
+def is_missing_trimmed(t: Column | str) -> Column:
+    """``is_missing`` for a value that is already trimmed (cheaper: no second trim)."""
+    t = _col(t)
+    return t.isNull() | (t == "") | t.isin(*NULL_TOKENS)
+
+
+def null_if_missing(t: Column | str) -> Column:
+    """An already trimmed value, or null when it is missing."""
+    return F.when(is_missing_trimmed(t), F.lit(None).cast("string")).otherwise(_col(t))
 
 
 def blank_to_null(c: Column | str) -> Column:

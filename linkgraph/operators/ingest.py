@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkgraph.functions import clean_text, is_missing, is_null_token
+from linkgraph.functions import is_missing_trimmed, is_null_token, null_if_missing, strip_ws
 
 DEFAULT_INTERACTION_TYPE = "other/unknown"
 
@@ -19,18 +19,24 @@ CLAIM_COLUMNS = ["gene_symbol", "drug_name", "interaction_type", "ensembl_id", "
 
 
 def ingest_interactions(claims: DataFrame) -> DataFrame:
-    """Cleaned drug-gene claims, one row per distinct cleaned row over all six columns."""
+    """Cleaned drug-gene claims, one row per distinct cleaned row over all six columns.
+
+    Each text column is trimmed once; the missing tests and the cleaned value
+    both read the trimmed column.
+    """
+    text = [c for c in CLAIM_COLUMNS if c != "pmid"]
     return (
-        claims.where(~is_missing("gene_symbol") & ~is_missing("drug_name"))
+        claims.select(*[strip_ws(c).alias(c) for c in text], F.col("pmid").cast("bigint").alias("pmid"))
+        .where(~is_missing_trimmed("gene_symbol") & ~is_missing_trimmed("drug_name"))
         .select(
-            clean_text("gene_symbol").alias("gene_symbol"),
-            clean_text("drug_name").alias("drug_name"),
-            F.coalesce(clean_text("interaction_type"), F.lit(DEFAULT_INTERACTION_TYPE)).alias(
+            "gene_symbol",
+            "drug_name",
+            F.coalesce(null_if_missing("interaction_type"), F.lit(DEFAULT_INTERACTION_TYPE)).alias(
                 "interaction_type"
             ),
-            clean_text("ensembl_id").alias("ensembl_id"),
-            clean_text("claim_source").alias("claim_source"),
-            F.col("pmid").cast("bigint").alias("pmid"),
+            null_if_missing("ensembl_id").alias("ensembl_id"),
+            null_if_missing("claim_source").alias("claim_source"),
+            "pmid",
         )
         .distinct()
     )
@@ -39,11 +45,8 @@ def ingest_interactions(claims: DataFrame) -> DataFrame:
 def ingest_associations(associations: DataFrame) -> DataFrame:
     """Distinct trimmed (target_id, disease_id) pairs; rows missing either are dropped."""
     return (
-        associations.where(~is_missing("target_id") & ~is_missing("disease_id"))
-        .select(
-            clean_text("target_id").alias("target_id"),
-            clean_text("disease_id").alias("disease_id"),
-        )
+        associations.select(strip_ws("target_id").alias("target_id"), strip_ws("disease_id").alias("disease_id"))
+        .where(~is_missing_trimmed("target_id") & ~is_missing_trimmed("disease_id"))
         .distinct()
     )
 

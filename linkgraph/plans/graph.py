@@ -105,11 +105,11 @@ class GraphBuild:
     # ontology and normalization
     @property
     def has_ontology(self) -> bool:
-        return self.options.use_ontology and self.inputs.ontology is not None
+        return self.options.use_ontology and self.inputs.has("ontology")
 
     @property
     def has_label_cache(self) -> bool:
-        return self.options.use_label_cache and self.inputs.label_cache is not None
+        return self.options.use_label_cache and self.inputs.has("label_cache")
 
     @cached_property
     def ontology_labels(self) -> DataFrame | None:
@@ -168,7 +168,7 @@ class GraphBuild:
 
     @cached_property
     def naming_report(self) -> DataFrame:
-        spark = self.inputs.claims.sparkSession
+        spark = self.inputs.spark
         empty_labels = spark.createDataFrame([], "id string, label string")
         empty_cache = spark.createDataFrame([], "curie string, label string, ontology string, obsolete boolean")
         labels = self.ontology_labels if self.has_ontology else empty_labels
@@ -185,7 +185,7 @@ class GraphBuild:
         return aliases.gene_synonyms(self.final_nodes, self.aliases)
 
     def vocab_violations(self) -> DataFrame:
-        if self.inputs.model_terms is None:
+        if not self.inputs.has("model_terms"):
             raise ValueError("the vocabulary check needs the model terms table")
         return quality.vocab_violations(self.final_nodes, self.final_edges, self.inputs.model_terms)
 

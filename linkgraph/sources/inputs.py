@@ -10,7 +10,6 @@ use; required roles fail fast with the list of columns that were found.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
@@ -152,18 +151,113 @@ def empty_label_cache(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], LABEL_CACHE_SCHEMA)
 
 
-@dataclass
 class GraphInputs:
-    """All inputs of one graph build. ``ontology`` and ``label_cache`` are optional."""
-
-    claims: DataFrame
-    associations: DataFrame
-    crosswalk: DataFrame
-    predicate_map: DataFrame
-    ontology: DataFrame | None = None
-    label_cache: DataFrame | None = None
-    model_terms: DataFrame | None = None
-    term_lookups: DataFrame | None = None
+    """All inputs of one graph build; ``ontology`` and ``label_cache`` are optional.
+
+    Give DataFrames directly, or use ``GraphInputs.from_dir`` to read each table
+    of a folder on first use, so a query reads only the inputs it needs.
+    """
+
+    NAMES = {
+        "claims": ("interaction_claims", read_claims, True),
+        "associations": ("disease_associations", read_associations, True),
+        "crosswalk": ("gene_crosswalk", read_crosswalk, True),
+        "predicate_map": ("predicate_map", read_predicate_map, True),
+        "ontology": ("ontology_terms", read_ontology, False),
+        "label_cache": ("label_cache", read_label_cache, False),
+        "model_terms": ("model_terms", read_model_terms, False),
+        "term_lookups": ("term_lookups", read_term_lookups, False),
+    }
+
+    def __init__(
+        self,
+        claims: DataFrame | None = None,
+        associations: DataFrame | None = None,
+        crosswalk: DataFrame | None = None,
+        predicate_map: DataFrame | None = None,
+        ontology: DataFrame | None = None,
+        label_cache: DataFrame | None = None,
+        model_terms: DataFrame | None = None,
+        term_lookups: DataFrame | None = None,
+    ):
+        self._frames = {
+            "claims": claims,
+            "associations": associations,
+            "crosswalk": crosswalk,
+            "predicate_map": predicate_map,
+            "ontology": ontology,
+            "label_cache": label_cache,
+            "model_terms": model_terms,
+            "term_lookups": term_lookups,
+        }
+        self._spark: SparkSession | None = None
+        self._dir: str | None = None
+
+    @classmethod
+    def from_dir(cls, spark: SparkSession, data_dir: str) -> "GraphInputs":
+        """Inputs found in ``data_dir`` as ``<name>.parquet``, ``.tsv`` or ``.csv``, read on first use."""
+        inputs = cls()
+        inputs._spark, inputs._dir = spark, data_dir
+        for attr, (name, _, required) in cls.NAMES.items():
+            if required and _table_path(data_dir, name) is None:
+                raise FileNotFoundError(f"{name} not found in {data_dir}")
+        return inputs
+
+    def _get(self, attr: str) -> DataFrame | None:
+        df = self._frames[attr]
+        if df is None and self._dir is not None:
+            name, reader, _ = self.NAMES[attr]
+            path = _table_path(self._dir, name)
+            if path is not None:
+                df = reader(self._spark, path)
+                self._frames[attr] = df
+        return df
+
+    def has(self, attr: str) -> bool:
+        if self._frames[attr] is not None:
+            return True
+        return self._dir is not None and _table_path(self._dir, self.NAMES[attr][0]) is not None
+
+    @property
+    def claims(self) -> DataFrame:
+        return self._get("claims")
+
+    @property
+    def associations(self) -> DataFrame:
+        return self._get("associations")
+
+    @property
+    def crosswalk(self) -> DataFrame:
+        return self._get("crosswalk")
+
+    @property
+    def predicate_map(self) -> DataFrame:
+        return self._get("predicate_map")
+
+    @property
+    def ontology(self) -> DataFrame | None:
+        return self._get("ontology")
+
+    @property
+    def label_cache(self) -> DataFrame | None:
+        return self._get("label_cache")
+
+    @property
+    def model_terms(self) -> DataFrame | None:
+        return self._get("model_terms")
+
+    @property
+    def term_lookups(self) -> DataFrame | None:
+        return self._get("term_lookups")
+
+    @property
+    def spark(self) -> SparkSession:
+        if self._spark is not None:
+            return self._spark
+        for df in self._frames.values():
+            if df is not None:
+                return df.sparkSession
+        raise ValueError("no inputs given")
 
 
 def _table_path(data_dir: str, name: str) -> str | None:
@@ -175,28 +269,8 @@ def _table_path(data_dir: str, name: str) -> str | None:
 
 
 def load_inputs(spark: SparkSession, data_dir: str) -> GraphInputs:
-    """Read every input found in ``data_dir`` (``<name>.parquet``, ``.tsv`` or ``.csv``)."""
-
-    def need(name: str) -> str:
-        p = _table_path(data_dir, name)
-        if p is None:
-            raise FileNotFoundError(f"{name} not found in {data_dir}")
-        return p
-
-    def opt(name: str, reader):
-        p = _table_path(data_dir, name)
-        return reader(spark, p) if p else None
-
-    return GraphInputs(
-        claims=read_claims(spark, need("interaction_claims")),
-        associations=read_associations(spark, need("disease_associations")),
-        crosswalk=read_crosswalk(spark, need("gene_crosswalk")),
-        predicate_map=read_predicate_map(spark, need("predicate_map")),
-        ontology=opt("ontology_terms", read_ontology),
-        label_cache=opt("label_cache", read_label_cache),
-        model_terms=opt("model_terms", read_model_terms),
-        term_lookups=opt("term_lookups", read_term_lookups),
-    )
+    """The inputs of ``data_dir`` (``<name>.parquet``, ``.tsv`` or ``.csv``), each read on first use."""
+    return GraphInputs.from_dir(spark, data_dir)
 
 
 # A lookup answer: ``{"_embedded": {"terms": [...]}}``.
