@@ -188,3 +188,19 @@ def mapping_stats(resolved_claims: DataFrame, predicates: DataFrame, unresolved:
     return unmapped.agg(
         F.array_sort(F.collect_list("source_relationship")).alias("unmapped_predicates")
     ).select("unmapped_predicates", n_keys.alias("genes_without_id"))
+
+
+def unmapped_type_counts(resolved_claims: DataFrame, predicates: DataFrame) -> DataFrame:
+    """Interaction types (trimmed, lower case) of resolved claims with no predicate, with claim counts.
+
+    ``in_map`` tells whether the type is listed in the predicate map with an
+    empty target (a deliberate gap) or missing from it (a term to review).
+    """
+    listed = predicates.select("source_relationship", F.col("predicate").alias("_p"), F.lit(True).alias("_in"))
+    return (
+        resolved_claims.groupBy(F.lower("interaction_type").alias("source_relationship"))
+        .agg(F.count(F.lit(1)).alias("n_claims"))
+        .join(listed, "source_relationship", "left")
+        .where(F.col("_p").isNull())
+        .select("source_relationship", "n_claims", F.coalesce("_in", F.lit(False)).alias("in_map"))
+    )

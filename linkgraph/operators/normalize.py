@@ -97,3 +97,20 @@ def normalize_stats(report: DataFrame, ambiguous: DataFrame) -> DataFrame:
         F.when(F.col("n_candidates") > 0, F.col("n_mapped") / F.col("n_candidates")).alias("rate"),
         n_ambiguous.alias("n_ambiguous"),
     )
+
+
+def normalization_collisions(report: DataFrame) -> DataFrame:
+    """Ontology ids that two or more source disease ids were rewritten to (a rewrite that merges nodes).
+
+    ``source_ids`` lists every source id that ends up on the target, the target
+    itself included when it was already a node.
+    """
+    landed = report.where(F.col("status").isin("mapped", "already_mondo")).select(
+        F.col("mondo_id"), F.col("source_id")
+    )
+    return (
+        landed.groupBy("mondo_id")
+        .agg(F.array_sort(F.collect_set("source_id")).alias("source_ids"))
+        .where(F.size("source_ids") >= 2)
+        .select("mondo_id", F.size("source_ids").cast("bigint").alias("n_sources"), "source_ids")
+    )

@@ -86,3 +86,16 @@ def quality_gate(violations: DataFrame, gate: DataFrame) -> DataFrame:
     return gate.select(terms_ok.alias("terms_ok"), F.col("passed").alias("naming_ok")).select(
         "terms_ok", "naming_ok", (F.col("terms_ok") & F.col("naming_ok")).alias("passed")
     )
+
+
+def dangling_edges(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Edge endpoints that are not node ids: (end, id, n edges). Empty for a well-formed graph."""
+    ends = edges.select(F.lit("subject").alias("end"), F.col("subject").alias("id")).unionByName(
+        edges.select(F.lit("object").alias("end"), F.col("object").alias("id"))
+    )
+    return (
+        ends.groupBy("end", "id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .join(nodes.select("id"), "id", "left_anti")
+        .select("end", "id", "n")
+    )

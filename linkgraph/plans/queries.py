@@ -317,3 +317,18 @@ def label_cache_rebuild(spark, data_dir) -> DataFrame:
     g = graph(spark, data_dir)
     records = labels.resolve_candidates(g.inputs.term_lookups)
     return labels.label_cache_rebuild(g.unlabeled_diseases, records)
+
+
+# curation reports
+def dangling_edges(spark, data_dir) -> DataFrame:
+    g = graph(spark, data_dir)
+    return quality.dangling_edges(g.final_nodes, g.final_edges)
+
+
+def unmapped_type_counts(spark, data_dir) -> DataFrame:
+    g = graph(spark, data_dir)
+    return mapping.unmapped_type_counts(g.resolved_claims, g.predicates)
+
+
+def normalization_collisions(spark, data_dir) -> DataFrame:
+    return normalize.normalization_collisions(graph(spark, data_dir).normalize_report)

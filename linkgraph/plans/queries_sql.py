@@ -467,6 +467,23 @@ SELECT coalesce(curie, '') AS curie, coalesce(label, '') AS label, coalesce(onto
 UNION ALL {_LATEST.format(col='curie', ids='pending')}""")
 LABEL_CACHE_REBUILD_SQL = _with(_GRAPH + [UNLABELED] + _LABELS, "SELECT * FROM (" + _LATEST.format(col="id", ids="unlabeled_ids") + ")")
 
+DANGLING_EDGES_SQL = _with(_GRAPH, """
+SELECT e.end_name AS "end", e.id, count(*) AS n
+FROM (SELECT 'subject' AS end_name, subject AS id FROM graph_edges
+      UNION ALL SELECT 'object', object FROM graph_edges) e
+WHERE e.id NOT IN (SELECT id FROM graph_nodes)
+GROUP BY 1, 2""")
+UNMAPPED_TYPE_COUNTS_SQL = _with(_BASE[:6], """
+SELECT lower(r.interaction_type) AS source_relationship, count(*) AS n_claims,
+       lower(r.interaction_type) IN (SELECT source_relationship FROM pm_resolved) AS in_map
+FROM resolved_claims r
+WHERE lower(r.interaction_type) NOT IN (SELECT source_relationship FROM pm_resolved WHERE predicate IS NOT NULL)
+GROUP BY 1""")
+NORMALIZATION_COLLISIONS_SQL = _with(_BASE + _ONTO + [NORM_REPORT], """
+SELECT mondo_id, count(DISTINCT source_id) AS n_sources, list_sort(list(DISTINCT source_id)) AS source_ids
+FROM norm_report WHERE status IN ('mapped', 'already_mondo')
+GROUP BY mondo_id HAVING count(DISTINCT source_id) >= 2""")
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     name[: -len("_SQL")].lower(): value
