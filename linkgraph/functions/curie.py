@@ -20,8 +20,10 @@ def _col(c: Column | str) -> Column:
 
 
 def first_underscore_to_colon(c: Column | str) -> Column:
-    """Replace the first '_' by ':' (``A_B_1`` gives ``A:B_1``)."""
-    return F.regexp_replace(_col(c), r"^([^_]*)_", "$1:")
+    """Replace the first '_' by ':' (``A_B_1`` gives ``A:B_1``); unchanged without '_'."""
+    c = _col(c)
+    at = F.instr(c, "_")
+    return F.when(at > 0, F.overlay(c, F.lit(":"), at, F.lit(1))).otherwise(c)
 
 
 def disease_curie(c: Column | str) -> Column:

@@ -3,8 +3,11 @@
 Spark's one-argument ``trim`` removes only the space character; exports carry
 tabs and other Unicode blanks. Trimming therefore uses ``btrim`` with the
 Unicode White_Space set (plus the ASCII separators that Python's ``str.strip``
-also removes), which runs without a regular expression. ``WHITESPACE_CLASS``
-is the same set as a character class valid in Java and RE2 regex syntax.
+also removes), which runs without a regular expression. Most values carry no
+edge white space, so ``btrim`` only runs when the first or last character is
+one of the set; the test looks at two characters, the trim scans the set for
+every character it removes. ``WHITESPACE_CLASS`` is the same set as a
+character class valid in Java and RE2 regex syntax.
 """
 
 from __future__ import annotations
@@ -30,6 +33,9 @@ WHITESPACE_CHARS = (
 # Text values that spreadsheet-style exports use for "no value".
 NULL_TOKENS = ("NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA>")
 
+# A trimmed value that counts as missing: empty or a null token.
+_MISSING_TRIMMED = ("",) + NULL_TOKENS
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -37,7 +43,11 @@ def _col(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing white space of any kind; null stays null."""
-    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
+    c = _col(c)
+    chars = F.lit(WHITESPACE_CHARS)
+    # An empty value is "contained" too; trimming it is a no-op.
+    edge = chars.contains(F.substring(c, 1, 1)) | chars.contains(F.substring(c, -1, 1))
+    return F.when(edge, F.btrim(c, chars)).otherwise(c)
 
 
 def is_null_token(c: Column | str) -> Column:
@@ -48,8 +58,7 @@ def is_null_token(c: Column | str) -> Column:
 
 def is_missing(c: Column | str) -> Column:
     """True when the value is null, empty after trimming, or a null token after trimming."""
-    s = strip_ws(c)
-    return _col(c).isNull() | (s == "") | s.isin(*NULL_TOKENS)
+    return _col(c).isNull() | strip_ws(c).isin(*_MISSING_TRIMMED)
 
 
 def clean_text(c: Column | str) -> Column:
@@ -60,7 +69,7 @@ def clean_text(c: Column | str) -> Column:
 def is_missing_trimmed(t: Column | str) -> Column:
     """``is_missing`` for a value that is already trimmed (cheaper: no second trim)."""
     t = _col(t)
-    return t.isNull() | (t == "") | t.isin(*NULL_TOKENS)
+    return t.isNull() | t.isin(*_MISSING_TRIMMED)
 
 
 def null_if_missing(t: Column | str) -> Column:

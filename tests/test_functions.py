@@ -27,6 +27,21 @@ def test_strip_removes_any_white_space(spark):
     assert one_col(spark, values, strip_ws) == ["a b", "a", "a", "x", "", None, "a"]
 
 
+def test_strip_one_sided_and_inner_white_space(spark):
+    values = ["a ", " a", "\u00a0a", "a\u2028", "\x1c a \x1f", "a\tb", " \t ", "\u3000", "é ", "\U0001F600 "]
+    want = ["a", "a", "a", "a", "a", "a\tb", "", "", "é", "\U0001F600"]
+    assert one_col(spark, values, strip_ws) == want
+
+
+def test_strip_matches_python_strip_on_random_text(spark):
+    import random
+
+    rng = random.Random(7)
+    alphabet = ["a", "b", " ", "\t", "\n", "\u00a0", "\u2003", "\u3000", "_", "é"]
+    values = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 6))) for _ in range(300)]
+    assert one_col(spark, values, strip_ws) == [v.strip() for v in values]
+
+
 def test_missing_tokens_after_trim(spark):
     values = [None, "", "  ", " NA ", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA>", "none", "na", "x"]
     got = one_col(spark, values, is_missing)
@@ -42,6 +57,9 @@ def test_missing_tokens_after_trim(spark):
         ("MONDO_0000001", "MONDO:0000001"),
         ("plain", "plain"),
         ("efo_1", "efo:1"),
+        ("_1", ":1"),
+        ("A_", "A:"),
+        ("", ""),
     ],
 )
 def test_disease_curie(spark, raw, curie):
