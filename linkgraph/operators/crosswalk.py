@@ -79,6 +79,39 @@ def alias_sets(crosswalk: DataFrame) -> DataFrame:
     )
 
 
+def symbol_collisions(crosswalk: DataFrame, by_symbol: DataFrame) -> DataFrame:
+    """Alternate symbols of a gene that are the approved symbol of another gene.
+
+    One row per (symbol, entrez_id, kind, owner_entrez_id): ``symbol`` (trimmed,
+    upper case) is listed by gene ``entrez_id`` as an alias (``kind`` 'alias')
+    or a former symbol ('previous'), and looks up to gene ``owner_entrez_id``
+    through the symbol lookup. Such symbols are why alternates are never used
+    as lookup keys: a claim naming one would land on the wrong gene. Both sides
+    are the size of the crosswalk.
+    """
+    own = F.upper(strip_ws("symbol"))
+
+    def listed(col: str, kind: str) -> DataFrame:
+        items = F.transform(_split_items(col), lambda x: F.upper(strip_ws(x)))
+        return crosswalk.where(F.col("entrez_id").isNotNull()).select(
+            F.explode(items).alias("symbol"), "entrez_id", own.alias("_own"), F.lit(kind).alias("kind")
+        )
+
+    alternates = (
+        listed("alias_symbol", "alias")
+        .unionByName(listed("prev_symbol", "previous"))
+        .where((F.col("symbol") != "") & ~F.col("symbol").eqNullSafe(F.col("_own")))
+        .drop("_own")
+    )
+    owners = by_symbol.select("symbol", F.col("entrez_id").alias("owner_entrez_id"))
+    return (
+        alternates.join(owners, "symbol", "inner")
+        .where(F.col("owner_entrez_id") != F.col("entrez_id"))
+        .select("symbol", "entrez_id", "kind", "owner_entrez_id")
+        .distinct()
+    )
+
+
 def crosswalk_pairs(crosswalk: DataFrame) -> DataFrame:
     """Distinct (symbol trimmed upper case, ensembl_id) pairs where both are present."""
     return (

@@ -59,6 +59,11 @@ def lookup_key_conflicts(spark, data_dir) -> DataFrame:
     return crosswalk.lookup_key_conflicts(graph(spark, data_dir).inputs.crosswalk)
 
 
+def crosswalk_symbol_collisions(spark, data_dir) -> DataFrame:
+    g = graph(spark, data_dir)
+    return crosswalk.symbol_collisions(g.inputs.crosswalk, g.by_symbol)
+
+
 def alias_sets(spark, data_dir) -> DataFrame:
     return graph(spark, data_dir).aliases
 
@@ -249,6 +254,10 @@ def gene_path_fanout(spark, data_dir) -> DataFrame:
     return paths.gene_path_fanout(graph(spark, data_dir).final_edges)
 
 
+def predicate_path_counts(spark, data_dir) -> DataFrame:
+    return paths.predicate_path_counts(graph(spark, data_dir).final_edges)
+
+
 def neighborhood(spark, data_dir, gene: str = HUB_GENE, max_drugs: int = 8, max_diseases: int = 10) -> DataFrame:
     g = graph(spark, data_dir)
     return paths.neighborhood(g.final_edges, g.final_nodes, gene, max_drugs, max_diseases)

@@ -325,6 +325,17 @@ FROM (SELECT 'symbol' AS lookup, upper({_strip('symbol')}) AS key, entrez_id FRO
 GROUP BY lookup, key HAVING count(DISTINCT entrez_id) >= 2"""
 ALIAS_SETS_SQL = _with([ALIASES], "SELECT * FROM aliases")
 CROSSWALK_FANOUT_SQL = _with([FANOUT], "SELECT * FROM fanout")
+CROSSWALK_SYMBOL_COLLISIONS_SQL = _with([XW_SYMBOL], f"""
+SELECT DISTINCT a.symbol, a.entrez_id, a.kind, x.entrez_id AS owner_entrez_id
+FROM (SELECT upper({_strip('item')}) AS symbol, entrez_id, kind, upper({_strip('own')}) AS own
+      FROM (SELECT entrez_id, symbol AS own, 'alias' AS kind,
+                   unnest(string_split(coalesce(alias_symbol, ''), '|')) AS item
+            FROM gene_crosswalk WHERE entrez_id IS NOT NULL
+            UNION ALL
+            SELECT entrez_id, symbol, 'previous', unnest(string_split(coalesce(prev_symbol, ''), '|'))
+            FROM gene_crosswalk WHERE entrez_id IS NOT NULL)) a
+JOIN xw_symbol x ON x.symbol = a.symbol
+WHERE a.symbol <> '' AND a.symbol IS DISTINCT FROM a.own AND x.entrez_id <> a.entrez_id""")
 CURIE_NORMALIZE_SQL = _with([CLEAN_PAIRS], f"SELECT DISTINCT disease_id AS raw, {_curie('disease_id')} AS curie FROM clean_pairs")
 PREDICATE_MAP_RESOLVED_SQL = _with([PM_RESOLVED], "SELECT * FROM pm_resolved")
 RESOLVE_BY_SYMBOL_SQL = _with(_BASE[:6], "SELECT * FROM resolved_claims")
@@ -435,6 +446,10 @@ SELECT gene, n_drugs, n_diseases, n_drugs * n_diseases AS n_pairs
 FROM (SELECT object AS gene, count(DISTINCT subject) AS n_drugs FROM graph_edges WHERE knowledge_source = 'DGIdb' GROUP BY 1)
 JOIN (SELECT subject AS gene, count(DISTINCT object) AS n_diseases FROM graph_edges WHERE knowledge_source = 'OpenTargets' GROUP BY 1)
 USING (gene)""")
+PREDICATE_PATH_COUNTS_SQL = _with(_GRAPH + _HOPS, """
+SELECT h1.predicate, count(DISTINCT h1.gene) AS n_genes, count(DISTINCT h1.drug) AS n_drugs, count(*) AS n_paths
+FROM hop1 h1 JOIN hop2 h2 ON h1.gene = h2.gene
+GROUP BY h1.predicate""")
 NEIGHBORHOOD_SQL = _with(_GRAPH + [
     ("picked", """
 SELECT * FROM (SELECT 'drug' AS side, subject AS node_id, predicate FROM graph_edges
