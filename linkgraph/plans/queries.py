@@ -258,6 +258,10 @@ def predicate_path_counts(spark, data_dir) -> DataFrame:
     return paths.predicate_path_counts(graph(spark, data_dir).final_edges)
 
 
+def disease_drug_reach(spark, data_dir) -> DataFrame:
+    return paths.disease_drug_reach(graph(spark, data_dir).final_edges)
+
+
 def neighborhood(spark, data_dir, gene: str = HUB_GENE, max_drugs: int = 8, max_diseases: int = 10) -> DataFrame:
     g = graph(spark, data_dir)
     return paths.neighborhood(g.final_edges, g.final_nodes, gene, max_drugs, max_diseases)

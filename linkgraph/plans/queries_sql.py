@@ -450,6 +450,10 @@ PREDICATE_PATH_COUNTS_SQL = _with(_GRAPH + _HOPS, """
 SELECT h1.predicate, count(DISTINCT h1.gene) AS n_genes, count(DISTINCT h1.drug) AS n_drugs, count(*) AS n_paths
 FROM hop1 h1 JOIN hop2 h2 ON h1.gene = h2.gene
 GROUP BY h1.predicate""")
+DISEASE_DRUG_REACH_SQL = _with(_GRAPH + _HOPS, """
+SELECT h2.disease, count(DISTINCT h2.gene) AS n_genes, count(DISTINCT h1.drug) AS n_drugs
+FROM hop1 h1 JOIN hop2 h2 ON h1.gene = h2.gene
+GROUP BY h2.disease""")
 NEIGHBORHOOD_SQL = _with(_GRAPH + [
     ("picked", """
 SELECT * FROM (SELECT 'drug' AS side, subject AS node_id, predicate FROM graph_edges
