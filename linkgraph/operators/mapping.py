@@ -119,9 +119,25 @@ def build_edges(drug_gene: DataFrame, gene_disease: DataFrame) -> DataFrame:
 
 
 def gene_nodes(resolved_claims: DataFrame, resolved_pairs: DataFrame) -> DataFrame:
-    """One node per resolved gene; named by its smallest claimed symbol, else its smallest Ensembl id."""
-    by_symbol = resolved_claims.groupBy("gene_id").agg(F.min(F.upper("gene_symbol")).alias("symbol"))
-    by_accession = resolved_pairs.groupBy("gene_id").agg(F.min("target_id").alias("accession"))
+    """One node per resolved gene; named by its smallest claimed symbol, else its smallest Ensembl id.
+
+    The smallest of a string column is a sort-based aggregate in Spark, so
+    each side is first reduced to its distinct (gene, candidate) pairs with a
+    hash aggregate; the minimum then runs over a few rows per gene, not over
+    every claim of a hub gene.
+    """
+    by_symbol = (
+        resolved_claims.select("gene_id", F.upper("gene_symbol").alias("symbol"))
+        .distinct()
+        .groupBy("gene_id")
+        .agg(F.min("symbol").alias("symbol"))
+    )
+    by_accession = (
+        resolved_pairs.select("gene_id", "target_id")
+        .distinct()
+        .groupBy("gene_id")
+        .agg(F.min("target_id").alias("accession"))
+    )
     names = by_symbol.select("gene_id", "symbol", F.lit(None).cast("string").alias("accession")).unionByName(
         by_accession.select("gene_id", F.lit(None).cast("string").alias("symbol"), "accession")
     )
@@ -131,17 +147,22 @@ def gene_nodes(resolved_claims: DataFrame, resolved_pairs: DataFrame) -> DataFra
 
 
 def build_nodes(genes: DataFrame, drug_gene: DataFrame, gene_disease: DataFrame) -> DataFrame:
-    """Genes, drugs with a mapped edge and diseases; one row per id, a disease row wins a clash."""
-    drugs = drug_gene.select(
-        F.col("subject").alias("id"),
+    """Genes, drugs with a mapped edge and diseases; one row per id, a disease row wins a clash.
+
+    Drug and disease ids are reduced to distinct ids (hash aggregates) before
+    the per-id choice, which is sort-based; it then sees at most three rows
+    per id instead of one per edge.
+    """
+    drugs = drug_gene.select(F.col("subject").alias("id")).distinct().select(
+        "id",
         F.lit(CHEMICAL).alias("category"),
-        F.expr(f"substring(subject, {len(DRUG_PREFIX) + 1})").alias("name"),
+        F.expr(f"substring(id, {len(DRUG_PREFIX) + 1})").alias("name"),
         F.lit(1).alias("_rank"),
     )
-    diseases = gene_disease.select(
-        F.col("object").alias("id"),
+    diseases = gene_disease.select(F.col("object").alias("id")).distinct().select(
+        "id",
         F.lit(DISEASE).alias("category"),
-        F.col("object").alias("name"),
+        F.col("id").alias("name"),
         F.lit(0).alias("_rank"),
     )
     g = genes.select("id", "category", "name", F.lit(1).alias("_rank"))
