@@ -163,12 +163,13 @@ def repeated_spans(docs: DataFrame, windows: Windows, to_units: Callable, after_
             cores = rows.groupBy("core").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("z")).where("a < z")
         else:
             cores = rows.groupBy("core").agg(F.count("*").alias("n")).where("n > 1")
-        rows = saved(rows.join(cores.select("core"), "core"))
+        # Counts are saved before they are joined: both sides of a join are then plain shuffles, which Spark splits at hot keys.
+        rows = saved(rows.join(saved(cores.select("core")), "core"))
         hulls = rows.groupBy("core", "hull").agg(
             F.count("*").alias("n"), F.min("doc_id").alias("a"), F.min(F.struct("doc_id", "first")).alias("witness")
         )
-        several = hulls.groupBy("core").agg(F.count("*").alias("hulls"))
-        judged = rows.join(hulls.join(several, "core"), ["core", "hull"]).withColumn(
+        several = saved(hulls.groupBy("core").agg(F.count("*").alias("hulls")).where("hulls > 1"))
+        judged = rows.join(saved(hulls.join(several, "core", "left")), ["core", "hull"]).withColumn(
             "repeated", F.col("a") < F.col("doc_id") if after_smaller_id else F.col("n") > 1
         )
         if level + 1 == len(windows.blocks):
