@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
 #: Pieces whose ids are remembered; beyond that the memory of a task starts anew.
-CACHED_PIECES = 300_000
+CACHED_PIECES = 100_000
 
 
 @lru_cache(1)
@@ -24,11 +24,12 @@ def code_classes() -> np.ndarray:
     import tiktoken
 
     table = np.zeros(0x110000, np.uint8)
-    points = [c for c in range(0x110000) if not 0xD800 <= c < 0xE000]
-    text = "".join(map(chr, points))
     for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\s+")):
         found = tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks={bytes([i]): i for i in range(256)}, special_tokens={})
-        table[list(map(ord, bytes(found.encode_ordinary(text)).decode()))] = kind
+        for begin in range(0, 0x110000, 0x800):
+            if begin != 0xD800:  # surrogates
+                text = "".join(map(chr, range(begin, begin + 0x800)))
+                table[list(map(ord, bytes(found.encode_ordinary(text)).decode()))] = kind
     return table
 
 
