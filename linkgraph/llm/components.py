@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,3 +35,17 @@ def components(links: DataFrame) -> DataFrame:
         least = saved(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")))
         larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         links = saved(star(larger).where("a > b").distinct())
+
+
+def local_roots(i: np.ndarray, j: np.ndarray, n: int) -> np.ndarray:
+    """The smallest index that each of n indices reaches by the links (i, j)."""
+    root = np.arange(n)
+    while True:
+        low = np.minimum(root[i], root[j])
+        new = root.copy()
+        np.minimum.at(new, i, low)
+        np.minimum.at(new, j, low)
+        new = new[new]
+        if (new == root).all():
+            return root
+        root = new

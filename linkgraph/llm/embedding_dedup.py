@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkgraph.llm.components import components
+from linkgraph.llm.components import components, local_roots
 from linkgraph.llm.storage import saved
 
 TILE = 4096
@@ -50,20 +50,6 @@ def linked_pairs(a: np.ndarray, b: np.ndarray, axes: np.ndarray, least: float) -
     return tuple(np.concatenate([f[k] for f in found]) if found else np.empty(0, int) for k in (0, 1))
 
 
-def local_roots(i: np.ndarray, j: np.ndarray, n: int) -> np.ndarray:
-    """The smallest index that each of n indices reaches by the links (i, j)."""
-    root = np.arange(n)
-    while True:
-        low = np.minimum(root[i], root[j])
-        new = root.copy()
-        np.minimum.at(new, i, low)
-        np.minimum.at(new, j, low)
-        new = new[new]
-        if (new == root).all():
-            return root
-        root = new
-
-
 def tile_links(axes: np.ndarray, least: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """Compares the two blocks of a tile: per linked vector its links, and one vector that stands for those it reaches."""
 

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkgraph.llm.components import components
+from linkgraph.llm.components import components, local_roots
 from linkgraph.llm.repeats import names
 from linkgraph.llm.storage import saved
 
@@ -23,6 +23,8 @@ CHANCE = 1 / (3 << MANTISSA_BITS)
 #: An estimate is off by 0.025 at a similarity of 0.8; pairs are dropped unverified only if it is six times further away.
 MARGIN = 0.15
 SMALL_SET = 64
+#: Documents of one bucket that are compared with each other at once.
+BLOCK = 500
 
 #: For each bucket, all buckets in a random order that starts with itself: an empty bucket borrows from the first that is filled.
 ORDER = np.random.default_rng(7).random((BUCKETS, BUCKETS)) + 1
@@ -93,6 +95,49 @@ def verified(pairs: DataFrame, signed: DataFrame, texts: DataFrame, size: int, p
     return likely.join(side(texts, "a", "text"), "a").join(side(texts, "b", "text"), "b").where(similar("text_a", "text_b")).select("a", "b")
 
 
+def block_links(size: int, percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Compares the full sets of the ``strays`` of a block with all its rows; each linked row gets one that stands for its group."""
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        sets = [shingles(text, size) for text in block["text"]]
+        n, ids = np.array([len(s) for s in sets]), block["doc_id"].to_numpy()
+        known, code = np.unique(np.concatenate(sets), return_inverse=True)
+        owner, ends = np.repeat(np.arange(len(sets)), n), np.cumsum(n)
+        marked, left, right = np.zeros(len(known), bool), [], []
+        for i in np.flatnonzero(block["stray"]):
+            own = code[ends[i] - n[i] : ends[i]]
+            marked[own] = True
+            both = np.bincount(owner[marked[code]], minlength=len(sets))
+            marked[own] = False
+            near = np.flatnonzero(100 * both >= percent * (n + n[i] - both))
+            left.append(np.full(len(near), i))
+            right.append(near)
+        root = local_roots(np.concatenate(left), np.concatenate(right), len(sets)) if left else np.arange(len(sets))
+        on = np.flatnonzero(ids != ids[root])
+        return pd.DataFrame({"a": ids[on], "b": ids[root[on]]})
+
+    return compare
+
+
+def missed_links(members: DataFrame, found: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) of documents that share a bucket (``members``: hub, doc_id) but not the component of its hub.
+
+    The work is dealt out in blocks of about BLOCK strays and BLOCK members, so a large bucket is many tasks' work.
+    """
+    labels = found.withColumnRenamed("id", "doc_id")
+    near = saved(members.select("hub", "doc_id").distinct().join(labels, "doc_id", "left").withColumn("part", F.coalesce("component_id", "doc_id")))
+    main = near.where("doc_id = hub").select("hub", F.col("part").alias("main"))
+    near = saved(near.join(saved(main), "hub").select("hub", "doc_id", (F.col("part") != F.col("main")).alias("stray")))
+    sizes = near.groupBy("hub").agg(F.count_if("stray").alias("strays"), F.count("*").alias("n")).where("strays > 0 AND n > 2")
+    sizes = saved(sizes.select("hub", F.ceil(F.col("strays") / BLOCK).alias("rows"), F.ceil(F.col("n") / BLOCK).alias("cols")))
+    placed = near.join(sizes, "hub").join(texts, "doc_id")
+    to = lambda many: F.explode(F.sequence(F.lit(0).cast("long"), F.col(many) - 1))
+    place = lambda many: F.pmod(F.xxhash64("doc_id"), F.col(many))
+    rows = placed.where("stray").select("hub", "doc_id", "text", "stray", place("rows").alias("row"), to("cols").alias("col"))
+    cols = placed.select("hub", "doc_id", "text", F.lit(False).alias("stray"), to("rows").alias("row"), place("cols").alias("col"))
+    return rows.union(cols).groupBy("hub", "row", "col").applyInPandas(block_links(size, percent), "a long, b long").distinct()
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept): which documents are near copies, directly or through others.
 
@@ -101,9 +146,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     that has it. Documents without words, also null texts, link with nothing; neither do rows without doc_id, whose
     component_id is null and which are kept. Rows that share a doc_id share a component.
 
-    Equal sets are collapsed first. In each band bucket every set is compared with the smallest id; then the
-    pairs of one bucket that are still in different components are compared too. So no candidate pair is
-    lost, and a group of n copies costs about n comparisons.
+    Equal sets are collapsed first. In each band bucket every set is compared with the smallest id; then those that
+    are not connected with it are compared with the whole bucket, in blocks. So no candidate pair is lost.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     signed = saved(signatures(docs.where("doc_id IS NOT NULL"), size))
@@ -122,21 +166,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     links = saved(copies.union(verified(pairs, signed, texts, size, percent)))
     found = saved(components(links))
 
-    # What is left: pairs of one bucket in different components. The members outside the component of the hub meet all others.
-    part = F.coalesce("component_id", "doc_id").alias("part")
-    labelled = members.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select("band", "hub", "doc_id", part)
-    hub_part = labelled.where("doc_id = hub").select("band", F.col("part").alias("main")).distinct()
-    apart = saved(labelled.join(saved(hub_part), "band").where("part <> main").select("band", F.col("doc_id").alias("a"), F.col("part").alias("part_a")))
-    if not apart.isEmpty():
-        rest = (
-            apart.join(labelled.where("doc_id <> hub"), "band")
-            .where("part <> part_a")
-            .select(F.greatest("a", "doc_id").alias("a"), F.least("a", "doc_id").alias("b"))
-            .distinct()
-        )
-        more = saved(verified(rest, signed, texts, size, percent))
-        if not more.isEmpty():
-            found = saved(components(links.union(more)))
+    more = saved(missed_links(members, found, texts, size, percent))
+    if not more.isEmpty():
+        found = saved(components(links.union(more)))
     label = F.coalesce("component_id", "doc_id")
     known = signed.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", label.alias("component_id"), (label == F.col("doc_id")).alias("kept")
