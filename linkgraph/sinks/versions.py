@@ -11,18 +11,21 @@ from __future__ import annotations
 import os
 import re
 
+from pyspark.sql import SparkSession
+
+from linkgraph.sources.files import exists, names_in
+
 _VERSION = re.compile(r"^v(\d{6})$")
 
 
 def version_paths(root: str) -> list[tuple[int, str]]:
     """Committed versions under ``root`` as (number, path), oldest first."""
-    if not os.path.isdir(root):
-        return []
+    spark = SparkSession.active()
     out = []
-    for name in os.listdir(root):
+    for name in names_in(spark, root):
         m = _VERSION.match(name)
         path = os.path.join(root, name)
-        if m and os.path.exists(os.path.join(path, "_SUCCESS")):
+        if m and exists(spark, os.path.join(path, "_SUCCESS")):
             out.append((int(m.group(1)), path))
     return sorted(out)
 
@@ -36,9 +39,8 @@ def latest_version(root: str) -> str | None:
 def next_version_path(root: str) -> str:
     """Path for a new version, numbered after every folder present (committed or not)."""
     highest = 0
-    if os.path.isdir(root):
-        for name in os.listdir(root):
-            m = _VERSION.match(name)
-            if m:
-                highest = max(highest, int(m.group(1)))
+    for name in names_in(SparkSession.active(), root):
+        m = _VERSION.match(name)
+        if m:
+            highest = max(highest, int(m.group(1)))
     return os.path.join(root, f"v{highest + 1:06d}")

@@ -24,6 +24,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from linkgraph.sources.files import exists
 from linkgraph.sources.tables import Role, read_table
 
 CLAIM_ROLES = [
@@ -32,7 +33,7 @@ CLAIM_ROLES = [
     Role("interaction_type", names=("interaction_type", "interaction_types"), contains="interaction_type"),
     Role("ensembl_id", names=("ensembl_id", "ensembl_gene_id")),
     Role("claim_source", names=("claim_source", "source", "interaction_source_db_name")),
-    Role("pmid", LongType(), names=("pmid", "pmids")),
+    Role("pmid", LongType(), names=("pmid", "pmids"), first_of_list=True),
 ]
 
 ASSOCIATION_ROLES = [
@@ -45,7 +46,7 @@ ASSOCIATION_ROLES = [
 
 CROSSWALK_ROLES = [
     Role("symbol", names=("symbol", "approved_symbol"), required=True),
-    Role("entrez_id", LongType(), names=("entrez_id",), contains="entrez", required=True),
+    Role("entrez_id", LongType(), names=("entrez_id",), contains="entrez"),
     Role("ensembl_gene_id", names=("ensembl_gene_id",), contains="ensembl", required=True),
     Role("alias_symbol", names=("alias_symbol",)),
     Role("prev_symbol", names=("prev_symbol",)),
@@ -199,7 +200,7 @@ class GraphInputs:
         inputs = cls()
         inputs._spark, inputs._dir = spark, data_dir
         for attr, (name, _, required) in cls.NAMES.items():
-            if required and _table_path(data_dir, name) is None:
+            if required and _table_path(spark, data_dir, name) is None:
                 raise FileNotFoundError(f"{name} not found in {data_dir}")
         return inputs
 
@@ -207,7 +208,7 @@ class GraphInputs:
         df = self._frames[attr]
         if df is None and self._dir is not None:
             name, reader, _ = self.NAMES[attr]
-            path = _table_path(self._dir, name)
+            path = _table_path(self._spark, self._dir, name)
             if path is not None:
                 df = reader(self._spark, path)
                 self._frames[attr] = df
@@ -216,7 +217,7 @@ class GraphInputs:
     def has(self, attr: str) -> bool:
         if self._frames[attr] is not None:
             return True
-        return self._dir is not None and _table_path(self._dir, self.NAMES[attr][0]) is not None
+        return self._dir is not None and _table_path(self._spark, self._dir, self.NAMES[attr][0]) is not None
 
     @property
     def claims(self) -> DataFrame:
@@ -260,10 +261,10 @@ class GraphInputs:
         raise ValueError("no inputs given")
 
 
-def _table_path(data_dir: str, name: str) -> str | None:
+def _table_path(spark: SparkSession, data_dir: str, name: str) -> str | None:
     for ext in (".parquet", ".tsv", ".csv"):
         p = os.path.join(data_dir, name + ext)
-        if os.path.exists(p):
+        if exists(spark, p):
             return p
     return None
 

@@ -12,10 +12,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
+from linkgraph.functions.text import clean_text
+
 CANDIDATE_DELIMITERS = ("\t", ",", ";", "|")
 
 
@@ -28,6 +30,8 @@ class Role:
     names: tuple[str, ...] = ()
     contains: str | None = None
     required: bool = False
+    #: In text files the cell may hold several values (``123,456``); the first one is taken.
+    first_of_list: bool = False
 
 
 def canonical_header(name: str) -> str:
@@ -76,7 +80,7 @@ def read_raw(
     if fmt == "parquet":
         return spark.read.parquet(path)
     if sep is None:
-        sep = "\t" if fmt == "tsv" else sniff_delimiter(spark, path)
+        sep = sniff_delimiter(spark, path)
     return (
         spark.read.option("header", True)
         .option("sep", sep)
@@ -117,6 +121,14 @@ def resolve_roles(columns: list[str], roles: list[Role], table: str = "table") -
     return found
 
 
+def _value(role: Role, column: Column, stored: str) -> Column:
+    """A column as stored; text that stands for a number or time is null where it is a missing-value token."""
+    if stored != "string" or isinstance(role.dtype, StringType):
+        return column
+    text = F.split(column, "[,;|]")[0] if role.first_of_list else column
+    return clean_text(text)
+
+
 def read_table(
     spark: SparkSession,
     path: str,
@@ -133,9 +145,10 @@ def read_table(
     index, ordered by file), used where a later row must win over an earlier one.
     """
     raw = read_raw(spark, path, fmt=fmt, sep=sep)
+    stored = dict(raw.dtypes)
     found = resolve_roles(raw.columns, roles, table)
     cols = [
-        (F.col(f"`{found[r.name]}`") if found[r.name] is not None else F.lit(None))
+        (_value(r, F.col(f"`{found[r.name]}`"), stored[found[r.name]]) if found[r.name] is not None else F.lit(None))
         .cast(r.dtype)
         .alias(r.name)
         for r in roles

@@ -81,3 +81,20 @@ def test_parquet_round_trip_keeps_blanks(spark, scratch_dir):
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(c)
     )
     assert back.collect()[0]["a"] == " a " and back.collect()[0]["b"] == "x,y"
+
+
+def test_missing_tokens_and_lists_in_numeric_columns(spark, scratch_dir):
+    from linkgraph.sources.inputs import read_associations, read_claims
+
+    claims = write(os.path.join(scratch_dir, "claims.tsv"), "gene_name\tdrug_name\tPMIDs\nA\tB\t123,456\nA\tC\tNA\nA\tD\t\nA\tE\t 7\n")
+    assert [r.pmid for r in read_claims(spark, claims).collect()] == [123, None, None, 7]
+    scores = write(os.path.join(scratch_dir, "scores.csv"), "targetId,diseaseId,score\nE1,EFO_1,NA\nE1,EFO_2,0.5\n")
+    assert [r.association_score for r in read_associations(spark, scores).collect()] == [None, 0.5]
+
+
+def test_gene_map_with_any_delimiter_and_no_entrez(spark, scratch_dir):
+    from linkgraph.sources.inputs import read_crosswalk
+
+    for name, sep in (("a.txt", ";"), ("b.tsv", ","), ("c.csv", "\t")):
+        path = write(os.path.join(scratch_dir, name), f"symbol{sep}ensembl_gene_id\nTP53{sep}ENSG1\n")
+        assert [(r.symbol, r.entrez_id, r.ensembl_gene_id) for r in read_crosswalk(spark, path).collect()] == [("TP53", None, "ENSG1")]
