@@ -79,11 +79,11 @@ def resolve_candidates(lookups: DataFrame) -> DataFrame:
 
 
 def latest_records(records: DataFrame) -> DataFrame:
-    """The newest record per curie; ties: 'ok' before 'not_found', then the smallest label."""
+    """The newest record per curie; ties: 'ok' before 'not_found', then the smallest label, ontology and so on."""
     w = Window.partitionBy("curie").orderBy(
         F.col("fetched_at").desc_nulls_last(),
         F.when(F.col("status") == OK, 0).otherwise(1),
-        F.col("label").asc_nulls_last(),
+        *[F.col(c).asc_nulls_last() for c in ("label", "ontology", "obsolete", "iri")],
     )
     return records.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*CACHE_COLUMNS)
 

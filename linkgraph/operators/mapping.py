@@ -146,6 +146,12 @@ def gene_nodes(resolved_claims: DataFrame, resolved_pairs: DataFrame) -> DataFra
     ).select(F.col("gene_id").alias("id"), F.lit(GENE).alias("category"), "name")
 
 
+def disease_nodes(gene_disease: DataFrame) -> DataFrame:
+    """The disease rows of the node table: one per object of a gene-disease edge, named by its id."""
+    ids = gene_disease.select(F.col("object").alias("id")).distinct()
+    return ids.select("id", F.lit(DISEASE).alias("category"), F.col("id").alias("name"))
+
+
 def build_nodes(genes: DataFrame, drug_gene: DataFrame, gene_disease: DataFrame) -> DataFrame:
     """Genes, drugs with a mapped edge and diseases; one row per id, a disease row wins a clash.
 
@@ -159,12 +165,7 @@ def build_nodes(genes: DataFrame, drug_gene: DataFrame, gene_disease: DataFrame)
         F.expr(f"substring(id, {len(DRUG_PREFIX) + 1})").alias("name"),
         F.lit(1).alias("_rank"),
     )
-    diseases = gene_disease.select(F.col("object").alias("id")).distinct().select(
-        "id",
-        F.lit(DISEASE).alias("category"),
-        F.col("id").alias("name"),
-        F.lit(0).alias("_rank"),
-    )
+    diseases = disease_nodes(gene_disease).withColumn("_rank", F.lit(0))
     g = genes.select("id", "category", "name", F.lit(1).alias("_rank"))
     best = F.min_by(F.struct("category", "name"), F.struct("_rank", "category", "name"))
     return (

@@ -62,9 +62,9 @@ def edge_predicate_counts(edges: DataFrame) -> DataFrame:
     return edges.groupBy("knowledge_source", "predicate").agg(F.count(F.lit(1)).alias("n"))
 
 
-def naming_gate(nodes: DataFrame, allow: int = 0, category: str = DISEASE) -> DataFrame:
-    """One row: nodes of the category, unnamed and named counts, named percentage, pass/fail."""
-    n = nodes.where(F.col("category") == category)
+def naming_gate(nodes: DataFrame, allow: int = 0, category: str | None = DISEASE) -> DataFrame:
+    """One row: nodes of the category (None: of all), unnamed and named counts, named percentage, pass/fail."""
+    n = nodes if category is None else nodes.where(F.col("category") == category)
     unnamed_id = F.when(is_unlabeled("id", "name"), strip_ws("id"))
     return n.agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct(unnamed_id).alias("n_unnamed")

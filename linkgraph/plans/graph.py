@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from linkgraph.operators import aliases, crosswalk, ingest, mapping, naming, normalize, quality, xref
 from linkgraph.sources.inputs import GraphInputs
@@ -94,6 +93,10 @@ class GraphBuild:
     def nodes(self) -> DataFrame:
         return mapping.build_nodes(self.gene_nodes, self.drug_gene_edges, self.gene_disease_edges)
 
+    @cached_property
+    def disease_nodes(self) -> DataFrame:
+        return mapping.disease_nodes(self.gene_disease_edges)
+
     @cached_property
     def unresolved_keys(self) -> DataFrame:
         return mapping.unresolved_gene_keys(self.clean_claims, self.clean_pairs, self.by_symbol, self.by_accession)
@@ -129,7 +132,7 @@ class GraphBuild:
 
     @cached_property
     def normalize_report(self) -> DataFrame | None:
-        return normalize.normalize_report(self.nodes, self.xref_unique) if self.has_ontology else None
+        return normalize.normalize_report(self.disease_nodes, self.xref_unique) if self.has_ontology else None
 
     @cached_property
     def normalize_stats(self) -> DataFrame | None:
@@ -166,6 +169,14 @@ class GraphBuild:
             return self.primary_nodes
         return naming.name_fallback(self.primary_nodes, self.cache_labels)
 
+    @cached_property
+    def final_disease_nodes(self) -> DataFrame:
+        """The disease rows of ``final_nodes``, from the associations alone: claims are not read."""
+        nodes = self.disease_nodes
+        if self.has_ontology:
+            nodes = naming.name_primary(normalize.normalize_nodes(nodes, self.normalize_report), self.ontology_labels)
+        return naming.name_fallback(nodes, self.cache_labels) if self.has_label_cache else nodes
+
     @cached_property
     def naming_report(self) -> DataFrame:
         spark = self.inputs.spark
@@ -177,7 +188,7 @@ class GraphBuild:
 
     @cached_property
     def unlabeled_diseases(self) -> DataFrame:
-        return naming.find_unlabeled(self.final_nodes, mapping.DISEASE)
+        return naming.find_unlabeled(self.final_disease_nodes, mapping.DISEASE)
 
     # aliases and checks
     @cached_property
@@ -189,14 +200,6 @@ class GraphBuild:
             raise ValueError("the vocabulary check needs the model terms table")
         return quality.vocab_violations(self.final_nodes, self.final_edges, self.inputs.model_terms)
 
-    def naming_gate(self, allow: int = 0, category: str = mapping.DISEASE) -> DataFrame:
-        return quality.naming_gate(self.final_nodes, allow, category)
-
-
-def empty_edges(spark) -> DataFrame:
-    """An edge table with no rows and all seven columns."""
-    return spark.createDataFrame([], ", ".join(f"{c} string" for c in mapping.EDGE_COLUMNS))
-
-
-def edges_or_empty(edges: DataFrame) -> DataFrame:
-    return edges.select(*[F.col(c).cast("string") for c in mapping.EDGE_COLUMNS])
+    def naming_gate(self, allow: int = 0, category: str | None = mapping.DISEASE) -> DataFrame:
+        nodes = self.final_disease_nodes if category == mapping.DISEASE else self.final_nodes
+        return quality.naming_gate(nodes, allow, category)

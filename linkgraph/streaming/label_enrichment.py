@@ -9,7 +9,8 @@ is replayed after a failure adds nothing twice, because the ids it added are
 then already covered by the cache.
 
 Within one batch the newest record per id wins; an id first seen in an
-earlier batch keeps that batch's record.
+earlier batch keeps that batch's record. Failed requests add nothing: their ids
+stay pending until an answer arrives.
 """
 
 from __future__ import annotations
@@ -47,9 +48,10 @@ def start_label_enrichment(
     lookups = reader.parquet(lookups_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+        answered = batch.where("http_status = 200")
+        if answered.isEmpty():
             return
-        run_label_refresh(spark, cache_root, unlabeled_ids, batch, seed_path=seed_cache_path)
+        run_label_refresh(spark, cache_root, unlabeled_ids, answered, seed_path=seed_cache_path)
 
     writer = lookups.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

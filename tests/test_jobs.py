@@ -112,3 +112,31 @@ def test_label_stream_resumes_from_checkpoint(spark, small_dir, scratch_dir):
     seeded = {r.curie for r in cache.collect()}
     assert after_first <= {r.curie for r in final.collect()}
     assert {r.curie for r in final.collect()} == seeded | reachable
+
+
+def test_inputs_and_cache_versions_by_uri(spark, small_dir, scratch_dir):
+    from linkgraph.plans.queries import type_histogram
+
+    assert type_histogram(spark, f"file://{small_dir}").count() > 0
+    answer = '{"_embedded": {"terms": [{"label": "made-up label %d"}]}}'
+    ids = spark.createDataFrame([("X:1",), ("X:2",)], "id string")
+    root = f"file://{scratch_dir}/labels"
+    for n in (1, 2):
+        lookups = spark.createDataFrame([(f"X:{n}", 200, answer % n)], "curie string, http_status int, body string").selectExpr("*", "timestamp'2025-01-01' AS fetched_at")
+        run_label_refresh(spark, root, ids, lookups)
+    assert [r.label for r in spark.read.parquet(latest_version(root)).orderBy("curie").collect()] == ["made-up label 1", "made-up label 2"]
+
+
+def test_stream_keeps_failed_ids_pending(spark, scratch_dir):
+    """Made-up lookups: a failure, then an answer, in two batches."""
+    import datetime
+
+    from linkgraph.streaming.label_enrichment import start_label_enrichment
+
+    ids = spark.createDataFrame([("X:1",)], "id string")
+    at, answer = datetime.datetime(2025, 1, 1), '{"_embedded": {"terms": [{"label": "found"}]}}'
+    for status, body in ((503, None), (200, answer)):
+        rows = spark.createDataFrame([("X:1", at, status, body)], "curie string, fetched_at timestamp, http_status int, body string")
+        rows.write.mode("append").parquet(f"{scratch_dir}/arrivals")
+        start_label_enrichment(spark, f"{scratch_dir}/arrivals", f"{scratch_dir}/labels", ids, f"{scratch_dir}/progress").awaitTermination()
+    assert [(r.label, r.status) for r in spark.read.parquet(latest_version(f"{scratch_dir}/labels")).collect()] == [("found", "ok")]
