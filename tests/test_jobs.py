@@ -108,7 +108,8 @@ def test_label_stream_resumes_from_checkpoint(spark, small_dir, scratch_dir):
     assert final.count() == final.select("curie").distinct().count()
     cache = read_label_cache(spark, seed)
     pending = labels.labels_pending(unlabeled, cache)
-    reachable = {r.curie for r in labels.resolve_candidates(lookups).join(pending, "curie", "left_semi").collect()}
+    answered = lookups.where("http_status = 200")
+    reachable = {r.curie for r in labels.resolve_candidates(answered).join(pending, "curie", "left_semi").collect()}
     seeded = {r.curie for r in cache.collect()}
     assert after_first <= {r.curie for r in final.collect()}
     assert {r.curie for r in final.collect()} == seeded | reachable
