@@ -52,7 +52,7 @@ def resolve_by_symbol(clean_claims: DataFrame, by_symbol: DataFrame) -> DataFram
 def resolve_by_accession(clean_pairs: DataFrame, by_accession: DataFrame) -> DataFrame:
     """Cleaned association pairs whose target_id the crosswalk knows, with ``gene_id``."""
     x = by_accession.select(F.col("ensembl_id").alias("target_id"), gene_id().alias("gene_id"))
-    return clean_pairs.join(x, "target_id", "inner").select("target_id", "disease_id", "gene_id")
+    return clean_pairs.join(x, "target_id", "inner").select(*clean_pairs.columns, "gene_id")
 
 
 def predicate_map_resolved(predicate_map: DataFrame) -> DataFrame:
@@ -75,20 +75,20 @@ def predicate_map_resolved(predicate_map: DataFrame) -> DataFrame:
     )
 
 
-def map_predicates(resolved_claims: DataFrame, predicates: DataFrame) -> DataFrame:
-    """Symbol-resolved claims with a non-null target predicate (a bag)."""
+def map_predicates(resolved_claims: DataFrame, predicates: DataFrame, *extra: str) -> DataFrame:
+    """Symbol-resolved claims with a non-null target predicate (a bag); ``extra`` columns are kept."""
     mapped = predicates.where(F.col("predicate").isNotNull())
     return (
         resolved_claims.select(
-            "drug_name", "gene_id", F.lower("interaction_type").alias("source_relationship")
+            "drug_name", "gene_id", F.lower("interaction_type").alias("source_relationship"), *extra
         )
         .join(mapped, "source_relationship", "inner")
-        .select("drug_name", "gene_id", "source_relationship", "predicate")
+        .select("drug_name", "gene_id", "source_relationship", "predicate", *extra)
     )
 
 
-def edges_drug_gene(mapped_claims: DataFrame) -> DataFrame:
-    """One drug -> gene edge per mapped claim."""
+def edges_drug_gene(mapped_claims: DataFrame, *extra: str) -> DataFrame:
+    """One drug -> gene edge per mapped claim; ``extra`` columns are kept."""
     return mapped_claims.select(
         F.concat(F.lit(DRUG_PREFIX), "drug_name").alias("subject"),
         "predicate",
@@ -97,11 +97,12 @@ def edges_drug_gene(mapped_claims: DataFrame) -> DataFrame:
         F.lit(GENE).alias("object_category"),
         F.lit(DRUG_GENE_SOURCE).alias("knowledge_source"),
         "source_relationship",
+        *extra,
     )
 
 
-def edges_gene_disease(resolved_pairs: DataFrame) -> DataFrame:
-    """One gene -> disease edge per resolved association pair, disease id as a CURIE."""
+def edges_gene_disease(resolved_pairs: DataFrame, *extra: str) -> DataFrame:
+    """One gene -> disease edge per resolved association pair, disease id as a CURIE; ``extra`` columns are kept."""
     return resolved_pairs.select(
         F.col("gene_id").alias("subject"),
         F.lit(GENE_DISEASE_PREDICATE).alias("predicate"),
@@ -110,6 +111,7 @@ def edges_gene_disease(resolved_pairs: DataFrame) -> DataFrame:
         F.lit(DISEASE).alias("object_category"),
         F.lit(GENE_DISEASE_SOURCE).alias("knowledge_source"),
         F.lit(GENE_DISEASE_RELATIONSHIP).alias("source_relationship"),
+        *extra,
     )
 
 

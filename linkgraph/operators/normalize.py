@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkgraph.functions import id_prefix
-from linkgraph.operators.mapping import DISEASE, EDGE_COLUMNS
+from linkgraph.operators.mapping import DISEASE
 
 # Prefixes of source disease ids that may be rewritten to the disease ontology.
 NORMALIZE_PREFIXES = ("EFO", "DOID", "Orphanet", "OTAR")
@@ -80,9 +80,9 @@ def normalize_edges(edges: DataFrame, report: DataFrame) -> DataFrame:
     rewritten = (
         disease_edges.join(_rewrites(report), disease_edges["object"] == F.col("_old"), "left")
         .withColumn("object", F.coalesce("_new", "object"))
-        .select(*EDGE_COLUMNS)
+        .select(*edges.columns)
     )
-    return rewritten.unionByName(other_edges.select(*EDGE_COLUMNS))
+    return rewritten.unionByName(other_edges)
 
 
 def normalize_stats(report: DataFrame, ambiguous: DataFrame) -> DataFrame:

@@ -80,6 +80,22 @@ def naming_gate(nodes: DataFrame, allow: int = 0, category: str | None = DISEASE
     )
 
 
+def naming_by_category(nodes: DataFrame, allow: int = 0) -> DataFrame:
+    """The naming check for each category, and for all nodes together as category 'all'; an empty graph has only that row."""
+    rows = nodes.select("category", F.when(is_unlabeled("id", "name"), strip_ws("id")).alias("unnamed"))
+    counts = [F.count("*").alias("n_rows"), F.count_distinct("unnamed").alias("n_unnamed")]
+    total = rows.agg(*counts).select(F.lit("all").alias("category"), "n_rows", "n_unnamed")
+    named = F.col("n_rows") - F.col("n_unnamed")
+    return rows.groupBy("category").agg(*counts).unionByName(total).select(
+        "category",
+        "n_rows",
+        "n_unnamed",
+        named.alias("n_named"),
+        F.when(F.col("n_rows") == 0, 100.0).otherwise(100.0 * named / F.col("n_rows")).alias("pct"),
+        (F.col("n_unnamed") <= allow).alias("passed"),
+    )
+
+
 def quality_gate(violations: DataFrame, gate: DataFrame) -> DataFrame:
     """One row: terms_ok, naming_ok and passed (both)."""
     terms_ok = violations.select(F.count(F.lit(1)) == 0).scalar()

@@ -16,7 +16,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from linkgraph.operators import aliases, crosswalk, ingest, mapping, naming, normalize, quality, xref
+from linkgraph.operators import aliases, crosswalk, evidence, ingest, mapping, naming, normalize, quality, xref
 from linkgraph.sources.inputs import GraphInputs
 
 
@@ -152,6 +152,24 @@ class GraphBuild:
             return self.edges
         return normalize.normalize_edges(self.edges, self.normalize_report)
 
+    # evidence
+    @cached_property
+    def claim_edges(self) -> DataFrame:
+        """Drug-gene edges with the database and the publication of their claim."""
+        kept = ("claim_source", "pmid")
+        return mapping.edges_drug_gene(mapping.map_predicates(self.resolved_claims, self.predicates, *kept), *kept)
+
+    @cached_property
+    def association_edges(self) -> DataFrame:
+        """Final gene-disease edges with the evidence types and the best score of their associations."""
+        pairs = mapping.resolve_by_accession(evidence.association_evidence(self.inputs.associations), self.by_accession)
+        edges = mapping.edges_gene_disease(pairs, "datatypes", "best_score")
+        return normalize.normalize_edges(edges, self.normalize_report) if self.has_ontology else edges
+
+    @cached_property
+    def edge_evidence(self) -> DataFrame:
+        return evidence.edge_evidence(self.claim_edges, self.association_edges)
+
     # naming
     @cached_property
     def cache_labels(self) -> DataFrame | None:

@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkgraph.operators import (
     aliases,
+    components,
     crosswalk,
+    curation,
+    evidence,
     ingest,
     labels,
     mapping,
@@ -24,6 +27,8 @@ from linkgraph.operators import (
     xref,
 )
 from linkgraph.plans.graph import GraphBuild
+from linkgraph.plans.split_job import run_category_split
+from linkgraph.sinks.shared import shared_folder
 from linkgraph.sources.inputs import load_inputs
 
 HUB_GENE = "NCBIGene:99999999"
@@ -345,3 +350,39 @@ def unmapped_type_counts(spark, data_dir) -> DataFrame:
 
 def normalization_collisions(spark, data_dir) -> DataFrame:
     return normalize.normalization_collisions(graph(spark, data_dir).normalize_report)
+
+
+def direction_conflicts(spark, data_dir) -> DataFrame:
+    return evidence.direction_conflicts(graph(spark, data_dir).claim_edges)
+
+
+def drug_spellings(spark, data_dir) -> DataFrame:
+    return curation.drug_spellings(graph(spark, data_dir).drug_gene_edges)
+
+
+def naming_by_category(spark, data_dir, allow: int = 0) -> DataFrame:
+    return quality.naming_by_category(graph(spark, data_dir).final_nodes, allow)
+
+
+# other views of the graph
+def edge_evidence(spark, data_dir) -> DataFrame:
+    return graph(spark, data_dir).edge_evidence
+
+
+def drug_disease_ranking(spark, data_dir, k: int = 10) -> DataFrame:
+    g = graph(spark, data_dir)
+    return evidence.drug_disease_ranking(g.drug_gene_edges, g.edge_evidence, g.final_disease_nodes, k)
+
+
+def qualified_edges(spark, data_dir) -> DataFrame:
+    return curation.qualified_edges(graph(spark, data_dir).drug_gene_edges)
+
+
+def graph_components(spark, data_dir) -> DataFrame:
+    g = graph(spark, data_dir)
+    return components.graph_components(g.final_nodes, g.final_edges)
+
+
+def category_split_edges(spark, data_dir) -> DataFrame:
+    g = graph(spark, data_dir)
+    return run_category_split(g.final_nodes, g.final_edges, g.inputs.model_terms, shared_folder(spark))[1]

@@ -503,6 +503,77 @@ SELECT mondo_id, count(DISTINCT source_id) AS n_sources, list_sort(list(DISTINCT
 FROM norm_report WHERE status IN ('mapped', 'already_mondo')
 GROUP BY mondo_id HAVING count(DISTINCT source_id) >= 2""")
 
+CLAIM_EDGES = ("claim_edges", """
+SELECT 'DRUG_NAME:' || r.drug_name AS subject, pm.predicate, r.gene_id AS object, r.claim_source, r.pmid
+FROM resolved_claims r JOIN pm_resolved pm ON lower(r.interaction_type) = pm.source_relationship
+WHERE pm.predicate IS NOT NULL""")
+ASSOCIATION_EDGES = ("association_edges", f"""
+SELECT p.gene_id AS subject, coalesce(w.mondo_id, {_curie('p.disease_id')}) AS object, p.target_id, p.disease_id,
+       {_strip('a.datatype')} AS datatype, CASE WHEN NOT isnan(a.association_score) THEN a.association_score END AS score
+FROM resolved_pairs p
+JOIN disease_associations a ON {_strip('a.target_id')} = p.target_id AND {_strip('a.disease_id')} = p.disease_id
+LEFT JOIN rewrites w ON w.source_id = {_curie('p.disease_id')}""")
+EVIDENCE = ("evidence", """
+SELECT subject, predicate, object, 'DGIdb' AS knowledge_source, count(*) AS n_edges,
+       coalesce(list_sort(list(DISTINCT claim_source) FILTER (claim_source IS NOT NULL)), []) AS sources,
+       coalesce(list_sort(list(DISTINCT pmid) FILTER (pmid IS NOT NULL)), []) AS publications, CAST(NULL AS DOUBLE) AS best_score
+FROM claim_edges GROUP BY 1, 2, 3
+UNION ALL
+SELECT subject, 'biolink:gene_associated_with_condition', object, 'OpenTargets', count(DISTINCT (target_id, disease_id)),
+       coalesce(list_sort(list(DISTINCT datatype) FILTER (datatype <> '')), []), [], max(score)
+FROM association_edges GROUP BY subject, object""")
+_EVIDENCE = _GRAPH + [CLAIM_EDGES, ASSOCIATION_EDGES, EVIDENCE]
+
+EDGE_EVIDENCE_SQL = _with(_EVIDENCE, "SELECT * FROM evidence")
+DRUG_DISEASE_RANKING_SQL = _with(_EVIDENCE, """
+SELECT drug, CAST(rank AS INTEGER) AS rank, disease, n.name AS disease_name, n_genes, best_score
+FROM (SELECT *, row_number() OVER (PARTITION BY drug ORDER BY n_genes DESC, best_score DESC NULLS LAST, disease) AS rank
+      FROM (SELECT d.subject AS drug, e.object AS disease, count(DISTINCT d.object) AS n_genes, max(e.best_score) AS best_score
+            FROM (SELECT DISTINCT subject, object FROM edges_dg) d
+            JOIN evidence e ON e.subject = d.object AND e.knowledge_source = 'OpenTargets'
+            GROUP BY 1, 2))
+JOIN graph_nodes n ON n.id = disease WHERE rank <= 10""")
+DIRECTION_CONFLICTS_SQL = _with(_BASE + [CLAIM_EDGES], """
+SELECT subject AS drug, object AS gene,
+       count(*) FILTER (predicate = 'biolink:positively_regulates') AS n_up,
+       count(*) FILTER (predicate = 'biolink:negatively_regulates') AS n_down,
+       coalesce(list_sort(list(DISTINCT claim_source) FILTER (
+           predicate = 'biolink:positively_regulates' AND claim_source IS NOT NULL)), []) AS up_sources,
+       coalesce(list_sort(list(DISTINCT claim_source) FILTER (
+           predicate = 'biolink:negatively_regulates' AND claim_source IS NOT NULL)), []) AS down_sources
+FROM claim_edges GROUP BY 1, 2 HAVING n_up > 0 AND n_down > 0""")
+DRUG_SPELLINGS_SQL = _with(_BASE, f"""
+SELECT upper(regexp_replace({_strip('substr(subject, 11)')}, '{WHITESPACE_CLASS}+', ' ', 'g')) AS spelling,
+       list_sort(list(DISTINCT subject)) AS ids, count(*) AS n_edges, count(DISTINCT object) AS n_genes
+FROM edges_dg GROUP BY 1 HAVING count(DISTINCT subject) > 1""")
+NAMING_BY_CATEGORY_SQL = _with(_GRAPH, f"""
+SELECT category, n_rows, n_unnamed, n_rows - n_unnamed AS n_named,
+       CASE WHEN n_rows = 0 THEN 100.0::DOUBLE ELSE 100.0::DOUBLE * (n_rows - n_unnamed) / n_rows END AS pct, n_unnamed = 0 AS passed
+FROM (SELECT coalesce(category, 'all') AS category, count(*) AS n_rows,
+             count(DISTINCT CASE WHEN {_unlabeled('id', 'name')} THEN {_strip('id')} END) AS n_unnamed
+      FROM graph_nodes GROUP BY GROUPING SETS ((category), ()))""")
+QUALIFIED_EDGES_SQL = _with(_BASE, """
+SELECT subject, CASE WHEN general THEN 'biolink:affects' ELSE predicate END AS predicate, object, direction,
+       CASE WHEN direction IS NOT NULL THEN 'activity' END AS aspect,
+       CASE WHEN general THEN CASE source_relationship
+            WHEN 'activator' THEN 'activation' WHEN 'agonist' THEN 'agonism' WHEN 'antagonist' THEN 'antagonism'
+            WHEN 'blocker' THEN 'molecular_channel_blockage' WHEN 'cleavage' THEN 'cleavage'
+            WHEN 'inhibitor' THEN 'inhibition' WHEN 'inverse agonist' THEN 'inverse_agonism'
+            WHEN 'modulator' THEN 'modulation' WHEN 'negative modulator' THEN 'negative_modulation'
+            WHEN 'partial agonist' THEN 'partial_agonism' WHEN 'positive modulator' THEN 'positive_modulation'
+            WHEN 'potentiator' THEN 'potentiation' END END AS mechanism,
+       source_relationship
+FROM (SELECT *, predicate IN ('biolink:affects', 'biolink:regulates', 'biolink:positively_regulates', 'biolink:negatively_regulates') AS general,
+             CASE predicate WHEN 'biolink:negatively_regulates' THEN 'decreased' WHEN 'biolink:positively_regulates' THEN 'increased' END AS direction
+      FROM edges_dg)""")
+CATEGORY_SPLIT_EDGES_SQL = _with(_GRAPH, """
+SELECT subject, CASE WHEN retyped = 'biolink:BiologicalProcessOrActivity' THEN 'biolink:associated_with' ELSE predicate END AS predicate,
+       object, subject_category, coalesce(retyped, object_category) AS object_category, knowledge_source, source_relationship
+FROM (SELECT e.*, CASE WHEN n.category = 'biolink:Disease' AND contains(n.id, ':') THEN CASE
+                            WHEN split_part(n.id, ':', 1) = 'GO' THEN 'biolink:BiologicalProcessOrActivity'
+                            WHEN split_part(n.id, ':', 1) IN ('HP', 'MP', 'OBA') THEN 'biolink:PhenotypicFeature' END END AS retyped
+      FROM graph_edges e JOIN graph_nodes n ON n.id = e.object)""")
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     name[: -len("_SQL")].lower(): value
