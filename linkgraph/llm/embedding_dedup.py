@@ -12,8 +12,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkgraph.llm.components import components, local_roots
-from linkgraph.llm.storage import saved
+from linkgraph.llm.local_links import local_roots
+from linkgraph.operators.components import components
+from linkgraph.sinks.shared import saved
 
 TILE = 4096
 CHUNK = 256

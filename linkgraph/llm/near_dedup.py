@@ -10,9 +10,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkgraph.llm.components import components, local_roots
+from linkgraph.llm.local_links import local_roots
 from linkgraph.llm.repeats import names
-from linkgraph.llm.storage import saved
+from linkgraph.operators.components import components
+from linkgraph.sinks.shared import saved
 
 BUCKETS = 256
 #: Registers per band; 42 bands find a pair of similarity 0.8 with probability 0.999997.

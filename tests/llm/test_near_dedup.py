@@ -7,7 +7,7 @@ import re
 
 import numpy as np
 
-from linkgraph.llm.components import components
+from linkgraph.operators.components import components
 from linkgraph.llm.embedding_dedup import embedding_dedup, near_vectors
 from linkgraph.llm.near_dedup import near_dedup, near_duplicates
 
