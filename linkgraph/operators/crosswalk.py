@@ -121,6 +121,22 @@ def crosswalk_pairs(crosswalk: DataFrame) -> DataFrame:
     )
 
 
+def claimed_accessions(claims: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Distinct Ensembl ids that ``crosswalk_fanout`` gives to any claim; only the claims' distinct symbols are joined."""
+    symbols = (
+        claims.where(~is_null_token("gene_symbol") & ~is_null_token("drug_name"))
+        .select(F.upper(strip_ws("gene_symbol")).alias("symbol"))
+        .distinct()
+    )
+    return crosswalk_pairs(crosswalk).join(symbols, "symbol", "left_semi").select("ensembl_id").distinct()
+
+
+def claims_of(claims: DataFrame, crosswalk: DataFrame, genes: DataFrame) -> DataFrame:
+    """Claims whose symbol maps to one of ``genes`` (ensembl_id)."""
+    symbols = crosswalk_pairs(crosswalk).join(genes, "ensembl_id", "left_semi").select(F.col("symbol").alias("_symbol"))
+    return claims.join(symbols, F.upper(strip_ws("gene_symbol")) == F.col("_symbol"), "left_semi")
+
+
 def crosswalk_fanout(claims: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Claims joined to every Ensembl id their symbol maps to; claims without one keep a null id.
 

@@ -273,40 +273,32 @@ def neighborhood(spark, data_dir, gene: str = HUB_GENE, max_drugs: int = 8, max_
 
 
 # connected sampling
-def _fanout(spark, data_dir) -> tuple[DataFrame, DataFrame]:
-    g = graph(spark, data_dir)
-    return crosswalk.crosswalk_fanout(g.inputs.claims, g.inputs.crosswalk), g.inputs.associations
-
-
 def shared_keys(spark, data_dir) -> DataFrame:
-    fan, assoc = _fanout(spark, data_dir)
-    return sampling.shared_keys(fan, assoc)
+    i = graph(spark, data_dir).inputs
+    return sampling.shared_keys(crosswalk.claimed_accessions(i.claims, i.crosswalk), i.associations)
 
 
 def sample_keys(spark, data_dir, n: int = sampling.DEFAULT_KEYS, seed: int = sampling.DEFAULT_SEED) -> DataFrame:
-    fan, assoc = _fanout(spark, data_dir)
-    return sampling.sample_keys(sampling.shared_keys(fan, assoc), n, seed)
+    return sampling.sample_keys(shared_keys(spark, data_dir), n, seed)
 
 
 def connected_sample_claims(spark, data_dir, cap: int = sampling.CLAIM_CAP, seed: int = sampling.DEFAULT_SEED) -> DataFrame:
-    fan, assoc = _fanout(spark, data_dir)
-    anchors = sampling.sample_keys(sampling.shared_keys(fan, assoc), seed=seed)
+    i = graph(spark, data_dir).inputs
+    anchors = sample_keys(spark, data_dir, seed=seed)
+    fan = crosswalk.crosswalk_fanout(crosswalk.claims_of(i.claims, i.crosswalk, anchors), i.crosswalk)
     return sampling.sample_claims(fan, anchors, cap, seed)
 
 
 def connected_sample_associations(
     spark, data_dir, cap: int = sampling.ASSOCIATION_CAP, seed: int = sampling.DEFAULT_SEED
 ) -> DataFrame:
-    fan, assoc = _fanout(spark, data_dir)
-    anchors = sampling.sample_keys(sampling.shared_keys(fan, assoc), seed=seed)
-    return sampling.sample_associations(assoc, anchors, cap, seed)
+    anchors = sample_keys(spark, data_dir, seed=seed)
+    return sampling.sample_associations(graph(spark, data_dir).inputs.associations, anchors, cap, seed)
 
 
 def sample_connectivity(spark, data_dir) -> DataFrame:
-    fan, assoc = _fanout(spark, data_dir)
-    anchors = sampling.sample_keys(sampling.shared_keys(fan, assoc))
     return sampling.sample_connectivity(
-        sampling.sample_claims(fan, anchors), sampling.sample_associations(assoc, anchors)
+        connected_sample_claims(spark, data_dir), connected_sample_associations(spark, data_dir)
     )
 
 

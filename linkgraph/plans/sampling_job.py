@@ -29,8 +29,9 @@ def run_sampling(
 ) -> dict:
     claims = read_claims(spark, claims_path)
     associations = read_associations(spark, associations_path)
-    fan = crosswalk.crosswalk_fanout(claims, read_crosswalk(spark, crosswalk_path))
-    anchors = sampling.sample_keys(sampling.shared_keys(fan, associations), n, seed)
+    genes = read_crosswalk(spark, crosswalk_path)
+    anchors = sampling.sample_keys(sampling.shared_keys(crosswalk.claimed_accessions(claims, genes), associations), n, seed)
+    fan = crosswalk.crosswalk_fanout(crosswalk.claims_of(claims, genes, anchors), genes)
     claims_out = write_table(sampling.sample_claims(fan, anchors, claim_cap, seed), os.path.join(out_dir, "claims"))
     assoc_out = write_table(
         sampling.sample_associations(associations, anchors, association_cap, seed),
