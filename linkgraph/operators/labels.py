@@ -40,8 +40,15 @@ def _best_term(body):
     return F.array_min(labelled)
 
 
+def _is_json(body):
+    # The JSON reader ignores text after the first value. As the first of two list entries, such text breaks the list or its length.
+    entries = F.from_json(F.concat(F.lit("["), body, F.lit(",0]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.size(entries) == 2
+
+
 def _scored(lookups: DataFrame) -> DataFrame:
-    best = F.when(F.col("http_status") == 200, _best_term(F.col("body")))
+    body = F.col("body")
+    best = F.when((F.col("http_status") == 200) & _is_json(body), _best_term(body))
     return lookups.select(strip_ws("curie").alias("curie"), "fetched_at", best.alias("_best"))
 
 
