@@ -44,10 +44,19 @@ def run_build(
     """Build the graph from ``inputs`` (or a folder of inputs) and write it to ``out_dir``."""
     if isinstance(inputs, str):
         inputs = load_inputs(spark, inputs)
+    references = {name: cut_lineage(getattr(inputs, name)) for name in ("crosswalk", "ontology") if inputs.has(name)}
+    inputs = GraphInputs(
+        claims=inputs.claims,
+        associations=inputs.associations,
+        predicate_map=inputs.predicate_map,
+        label_cache=inputs.label_cache,
+        **references,
+    )
     g = GraphBuild(inputs, options)
-    # The cleaned and resolved sources feed nodes, edges and statistics alike.
-    g.__dict__["resolved_claims"] = cut_lineage(g.resolved_claims)
-    g.__dict__["resolved_pairs"] = cut_lineage(g.resolved_pairs)
+    # Each of these feeds several outputs and statistics, and is computed once, in this order.
+    shared = ["resolved_claims", "resolved_pairs", *["normalize_report"] * g.has_ontology, "normalized_nodes", "naming_report"]
+    for name in shared:
+        g.__dict__[name] = cut_lineage(getattr(g, name))
 
     edges_path = write_table(g.final_edges.select(*mapping.EDGE_COLUMNS), os.path.join(out_dir, EDGES))
     nodes_path = write_table(g.final_nodes.select(*mapping.NODE_COLUMNS), os.path.join(out_dir, NODES))
@@ -71,8 +80,8 @@ def run_build(
         "synonyms": _one_row(aliases.alias_stats(synonyms)),
         "written": written,
     }
-    g.resolved_claims.unpersist()
-    g.resolved_pairs.unpersist()
+    for kept in (*references.values(), *[getattr(g, name) for name in shared]):
+        kept.unpersist()
     return stats
 
 
