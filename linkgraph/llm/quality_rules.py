@@ -18,12 +18,13 @@ WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED = 0.3
 
-#: Weaker signs of poor text. One alone doesn't reject a document; with a source that often fails, it does.
+#: Weaker signs of poor text. How much they count depends on how often the document's source fails.
 MAX_SYMBOLS_PER_WORD = 0.1
 MAX_DUPLICATE_LINES_PER_WORD = 0.02
 MIN_MEAN_WORD, MAX_MEAN_WORD = 2.0, 14.0
-#: A source is poor if its failure rate, shrunk towards that of all sources, is above this.
-MAX_SOURCE_RATE = 0.5
+#: A poor document fails a given lesser rule so many times as often as a good one, at a cautious guess. One failure then rejects
+#: where more than one document in 21 of the source fails, two failures where more than one in 401 does.
+FAILURE_ODDS = 20.0
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -78,11 +79,13 @@ def measured(docs: DataFrame, kept: list[str]) -> DataFrame:
 
 
 def judge(docs: DataFrame) -> DataFrame:
-    """(doc_id, source, counts ..., base_failed, weak, source_rate, kept) for each row of ``docs`` (doc_id, text, source).
+    """(doc_id, source, counts ..., base_failed, n_weak, source_rate, kept) for each row of ``docs`` (doc_id, text, source).
 
-    base_failed: too few words, or too many in repeated windows; such documents are rejected. weak: a lesser rule fails. A weak
-    document is rejected if its source is poor: its share of failing documents, shrunk towards the overall share by a beta prior
-    that is fitted to all sources, exceeds MAX_SOURCE_RATE. Documents that fail no rule are kept whatever their source.
+    base_failed: too few words, or too many in repeated windows; such documents are rejected. n_weak: how many lesser rules fail.
+    For these the document and its source decide together. source_rate is the source's share of failing documents, shrunk towards
+    the overall share by a beta prior that is fitted to all sources. Its odds are those of a poor document before one looks at it;
+    each lesser failure multiplies them by FAILURE_ODDS, and above even odds the document is rejected. So a lone failure is
+    forgiven where failures are rare. Documents that fail no rule are kept whatever their source.
     A null text has no words and fails; a null source is a source of its own. Repeated rows are judged alike, and each
     counts. The counts of each source are partial sums, so a large source is no burden to one task.
     """
@@ -90,12 +93,12 @@ def judge(docs: DataFrame) -> DataFrame:
     words = F.greatest("n_words", F.lit(1))
     base = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * int(MAX_REPEATED * 100))
     weak = (
-        (F.col("n_symbols") > words * MAX_SYMBOLS_PER_WORD)
-        | (F.col("n_dup_lines") > F.greatest(F.lit(1), words * MAX_DUPLICATE_LINES_PER_WORD))
-        | ~(F.col("word_chars") / words).between(MIN_MEAN_WORD, MAX_MEAN_WORD)
+        F.col("n_symbols") > words * MAX_SYMBOLS_PER_WORD,
+        F.col("n_dup_lines") > F.greatest(F.lit(1), words * MAX_DUPLICATE_LINES_PER_WORD),
+        ~(F.col("word_chars") / words).between(MIN_MEAN_WORD, MAX_MEAN_WORD),
     )
-    table = table.withColumn("base_failed", base).withColumn("weak", weak)
-    sources = saved(table.groupBy("source").agg(F.count("*").alias("n"), F.count_if(F.col("base_failed") | F.col("weak")).alias("bad")))
+    table = table.withColumn("base_failed", base).withColumn("n_weak", sum(rule.cast("int") for rule in weak))
+    sources = saved(table.groupBy("source").agg(F.count("*").alias("n"), F.count_if(F.col("base_failed") | (F.col("n_weak") > 0)).alias("bad")))
     # Beta prior by moments: the mean rate, and a strength from how much the rates of the sources differ beyond chance.
     rate = F.col("bad") / F.col("n")
     prior = sources.agg(
@@ -108,7 +111,8 @@ def judge(docs: DataFrame) -> DataFrame:
         F.col("source").alias("of"), ((F.col("bad") + F.col("mean") * F.col("strength")) / (F.col("n") + F.col("strength"))).alias("source_rate")
     )
     judged = table.join(rates, F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
-    return judged.withColumn("kept", ~F.col("base_failed") & ~(F.col("weak") & (F.col("source_rate") > MAX_SOURCE_RATE)))
+    poor = F.col("source_rate") * F.pow(F.lit(FAILURE_ODDS), "n_weak") > 1 - F.col("source_rate")
+    return judged.withColumn("kept", ~F.col("base_failed") & ~((F.col("n_weak") > 0) & poor))
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

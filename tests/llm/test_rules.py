@@ -45,6 +45,24 @@ def test_quality_of_odd_rows(spark, prose):
     assert rows[8]["kept"] and judge(docs.limit(0)).count() == 0
 
 
+def test_quality_verdicts_agree_with_labels(spark, medium_dir):
+    labels = spark.read.parquet(f"{medium_dir}/labels.parquet")
+    rows = quality_rules(spark, medium_dir).join(labels, "doc_id").collect()
+    poor, good = ([r for r in rows if r["quality"] == q] for q in (0, 1))
+    assert len(poor) > 50 and sum(r["kept"] for r in poor) < 0.05 * len(poor)
+    assert sum(not r["kept"] and not r["base_failed"] for r in good) < 0.01 * len(good)
+
+
+def test_lesser_failures_count_by_source(spark, prose):
+    noisy = prose(100, 1) + " #" * 15
+    data = [("neat", prose(60, i)) for i in range(200)] + [("poor", prose(60 if i % 10 < 7 else 5, i)) for i in range(200)]
+    data += [("neat", noisy), ("poor", noisy), ("neat", noisy + "\nsame" * 9)]
+    docs = spark.createDataFrame([(i, s, t) for i, (s, t) in enumerate(data)], "doc_id long, source string, text string")
+    rows = {r["doc_id"]: r for r in judge(docs).collect()}
+    assert [(rows[i]["base_failed"], rows[i]["n_weak"], rows[i]["kept"]) for i in (400, 401, 402)] == [(False, 1, True), (False, 1, False), (False, 2, False)]
+    assert all(rows[i]["kept"] != rows[i]["base_failed"] for i in range(400)) and 0.2 < rows[401]["source_rate"] < 0.4
+
+
 def targets(sizes):
     names = sorted((s for s in sizes if s is not None), key=lambda s: s.encode()) + [None] * (None in sizes)
     weight = {s: (5, 2, 1)[i % 3] for i, s in enumerate(names)}
