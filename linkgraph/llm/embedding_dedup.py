@@ -94,9 +94,10 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     found = None
     for (length,) in classes.select(F.size("v")).distinct().collect():
         own = classes.where(F.size("v") == length)
-        blocks = math.ceil(own.count() / TILE)
+        distinct = own.count()
+        blocks = math.ceil(distinct / TILE)
         axes = np.eye(length)
-        if length > 1:
+        if length > 1 and distinct > 1:  # a single vector has no variance
             scaled = own.select(array_to_vector(F.expr("transform(v, x -> x / largest)")).alias("x"))
             axes = PCA(k=length, inputCol="x", outputCol="y").fit(scaled).pc.toArray()
 

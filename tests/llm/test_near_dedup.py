@@ -101,3 +101,11 @@ def test_odd_vectors(spark):
     alone = {i: (0, i, True) for i in (4, 5, 6, 7, 8, 9)}
     assert rows == alone | {1: (2, 1, True), 2: (2, 1, False), 3: (2, 1, False), 10: (1, 10, True), 11: (1, 10, False), None: (0, None, True)}
     assert near_vectors(vectors.limit(0)).count() == 0
+
+
+def test_lengths_with_one_distinct_vector(spark):
+    judged = lambda data: {r[0]: tuple(r)[1:] for r in near_vectors(spark.createDataFrame(data, "vec_id long, embedding array<double>")).collect()}
+    pair = {1: (1, 1, True), 2: (1, 1, False)}
+    assert judged([(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [1.0, 2.0, 3.0])]) == pair | {3: (0, 3, True)}
+    assert judged([(i, [1.0, 2.0, 3.0]) for i in (1, 2)]) == pair
+    assert judged([(i, [1.0 * i, 2.0 * i, 3.0 * i]) for i in (1, 2)]) == pair
