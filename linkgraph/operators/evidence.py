@@ -1,6 +1,7 @@
 """What stands behind the edges: databases, evidence types, publications and scores.
 
-The functions take edges that still carry columns of their source rows: ``claim_source`` and ``pmid`` on drug-gene edges,
+The functions take edges that still carry columns of their source rows: ``claim_source`` and ``pmid`` on drug-gene edges
+(also ``pmids`` where a claim can name several publications),
 ``datatypes`` and ``best_score`` (see ``association_evidence``) on gene-disease edges.
 """
 
@@ -40,10 +41,11 @@ def edge_evidence(drug_gene: DataFrame, gene_disease: DataFrame) -> DataFrame:
     ``sources`` are databases for drug-gene edges and evidence types for gene-disease edges; only the latter have a score
     and only the former publications. Arrays ascend and are empty rather than null.
     """
+    several = F.array_distinct(F.flatten(F.collect_set("pmids"))) if "pmids" in drug_gene.columns else F.collect_set("pmid")
     claims = drug_gene.groupBy(*EDGE_KEY).agg(
         F.count("*").alias("n_edges"),
         F.array_sort(F.collect_set("claim_source")).alias("sources"),
-        F.array_sort(F.collect_set("pmid")).alias("publications"),
+        F.array_sort(several).alias("publications"),
         F.lit(None).cast("double").alias("best_score"),
     )
     pairs = gene_disease.groupBy(*EDGE_KEY).agg(

@@ -19,14 +19,15 @@ CLAIM_COLUMNS = ["gene_symbol", "drug_name", "interaction_type", "ensembl_id", "
 
 
 def ingest_interactions(claims: DataFrame) -> DataFrame:
-    """Cleaned drug-gene claims, one row per distinct cleaned row over all six columns.
+    """Cleaned drug-gene claims, one row per distinct cleaned row over all six columns, and pmids if the claims have it.
 
     Each text column is trimmed once; the missing tests and the cleaned value
     both read the trimmed column.
     """
     text = [c for c in CLAIM_COLUMNS if c != "pmid"]
+    lists = [c for c in claims.columns if c == "pmids"]
     return (
-        claims.select(*[strip_ws(c).alias(c) for c in text], F.col("pmid").cast("bigint").alias("pmid"))
+        claims.select(*[strip_ws(c).alias(c) for c in text], F.col("pmid").cast("bigint").alias("pmid"), *lists)
         .where(~is_missing_trimmed("gene_symbol") & ~is_missing_trimmed("drug_name"))
         .select(
             "gene_symbol",
@@ -37,6 +38,7 @@ def ingest_interactions(claims: DataFrame) -> DataFrame:
             null_if_missing("ensembl_id").alias("ensembl_id"),
             null_if_missing("claim_source").alias("claim_source"),
             "pmid",
+            *lists,
         )
         .distinct()
     )

@@ -155,8 +155,8 @@ class GraphBuild:
     # evidence
     @cached_property
     def claim_edges(self) -> DataFrame:
-        """Drug-gene edges with the database and the publication of their claim."""
-        kept = ("claim_source", "pmid")
+        """Drug-gene edges with the database and the publications of their claim."""
+        kept = ("claim_source", "pmid", *[c for c in self.resolved_claims.columns if c == "pmids"])
         return mapping.edges_drug_gene(mapping.map_predicates(self.resolved_claims, self.predicates, *kept), *kept)
 
     @cached_property

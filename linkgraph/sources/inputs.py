@@ -108,7 +108,10 @@ TERM_SCHEMA = StructType(
 
 
 def read_claims(spark: SparkSession, path: str) -> DataFrame:
-    """Drug-gene interaction claims: gene_symbol, drug_name, interaction_type, ensembl_id, claim_source, pmid."""
+    """Drug-gene interaction claims: gene_symbol, drug_name, interaction_type, ensembl_id, claim_source, pmid.
+
+    From text files with publications also pmids, the array of all ids in the cell; pmid is the first.
+    """
     return read_table(spark, path, CLAIM_ROLES, "interaction claims")
 
 

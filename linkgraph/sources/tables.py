@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType
+from pyspark.sql.types import ArrayType, DataType, StringType
 
 from linkgraph.functions.text import clean_text
 
@@ -30,7 +30,8 @@ class Role:
     names: tuple[str, ...] = ()
     contains: str | None = None
     required: bool = False
-    #: In text files the cell may hold several values (``123,456``); the first one is taken.
+    #: In text files the cell may hold several values (``123,456``). The column has the first one; an array column named in the
+    #: plural (``pmids`` for ``pmid``) has them all.
     first_of_list: bool = False
 
 
@@ -129,6 +130,12 @@ def _value(role: Role, column: Column, stored: str) -> Column:
     return clean_text(text)
 
 
+def _all_values(role: Role, column: Column) -> Column:
+    """All values of a cell that may hold several, without the missing ones."""
+    values = F.transform(F.split(column, "[,;|]"), lambda text: clean_text(text).cast(role.dtype))
+    return F.coalesce(F.filter(values, lambda v: v.isNotNull()), F.array().cast(ArrayType(role.dtype)))
+
+
 def read_table(
     spark: SparkSession,
     path: str,
@@ -140,7 +147,8 @@ def read_table(
 ) -> DataFrame:
     """Read ``path`` into exactly the role columns, cast to their declared types.
 
-    Absent optional roles become typed null columns. With ``with_row_order``
+    Absent optional roles become typed null columns. A text column whose cells may
+    hold several values is followed, after all roles, by an array column. With ``with_row_order``
     a ``_row`` column gives each row's position in its file (Parquet row
     index, ordered by file), used where a later row must win over an earlier one.
     """
@@ -153,6 +161,8 @@ def read_table(
         .alias(r.name)
         for r in roles
     ]
+    lists = [r for r in roles if r.first_of_list and stored.get(found[r.name]) == "string"]
+    cols += [_all_values(r, F.col(f"`{found[r.name]}`")).alias(f"{r.name}s") for r in lists]
     if with_row_order:
         if (fmt or format_of(path)) == "parquet":
             order = F.struct(

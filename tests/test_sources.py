@@ -98,3 +98,18 @@ def test_gene_map_with_any_delimiter_and_no_entrez(spark, scratch_dir):
     for name, sep in (("a.txt", ";"), ("b.tsv", ","), ("c.csv", "\t")):
         path = write(os.path.join(scratch_dir, name), f"symbol{sep}ensembl_gene_id\nTP53{sep}ENSG1\n")
         assert [(r.symbol, r.entrez_id, r.ensembl_gene_id) for r in read_crosswalk(spark, path).collect()] == [("TP53", None, "ENSG1")]
+
+
+def test_all_publications_of_text_claims_stand_behind_an_edge(spark, scratch_dir):
+    from linkgraph.plans import queries as q
+
+    tables = {
+        "interaction_claims": "gene_name\tdrug_name\tinteraction_type\tPMIDs\nA\tD\tinhibitor\t123,456\nA\tD\tinhibitor\t123;789|\nA\tD\tinhibitor\tNA\n",
+        "disease_associations": "target_id\tdisease_id\nE1\tEFO_1\n",
+        "gene_crosswalk": "symbol\tentrez_id\tensembl_gene_id\nA\t1\tE1\n",
+        "predicate_map": "source_relationship\tbiolink_predicate\ninhibitor\tbiolink:affects\n",
+    }
+    for name, text in tables.items():
+        write(os.path.join(scratch_dir, f"{name}.tsv"), text)
+    rows = {r.knowledge_source: (r.n_edges, r.publications) for r in q.edge_evidence(spark, scratch_dir).collect()}
+    assert rows == {"DGIdb": (3, [123, 456, 789]), "OpenTargets": (1, [])}
