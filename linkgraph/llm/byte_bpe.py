@@ -91,33 +91,47 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
+def encode(docs: DataFrame, ranks_path: str, offsets: bool = False) -> DataFrame:
     """The columns of ``docs`` and ``ids`` (array of token ids of ``text``; empty for a null or empty text).
 
     ``ranks_path`` names a file of lines "base64-token rank" that every executor can open. ``ids`` replaces a column of that name.
+    With ``offsets`` there are also ``starts``, the character where each piece of the text starts, and ``first_ids``, the place in
+    ``ids`` where its tokens start; ``decode`` finds a part of a text by them.
     """
+    kind = "ids array<int>, starts array<int>, first_ids array<int>" if offsets else "array<int>"
 
-    @F.pandas_udf("array<int>")
-    def ids(frames: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf(kind)
+    def coded(frames: Iterator[pd.Series]) -> Iterator[pd.Series]:
         pieces = Pieces(read_ranks(ranks_path))
         for texts in frames:
             out = []
             for text in texts:
                 if not text:
-                    out.append(np.empty(0, np.int32))
+                    out.append((np.empty(0, np.int32),) * 3)
                     continue
                 at = piece_starts(text).tolist()
                 parts = map(text.__getitem__, map(slice, at, [*at[1:], len(text)]))
-                out.append(np.fromiter(chain.from_iterable(map(pieces.__getitem__, parts)), np.int32))
+                found = list(map(pieces.__getitem__, parts))
+                places = (np.array(at, np.int32), np.cumsum([0, *map(len, found[:-1])], dtype=np.int32)) if offsets else ()
+                out.append((np.fromiter(chain.from_iterable(found), np.int32), *places))
                 if len(pieces) > CACHED_PIECES:
                     pieces.clear()
-            yield pd.Series(out, dtype=object)
+            columns = [pd.Series([row[k] for row in out], dtype=object) for k in range(3 if offsets else 1)]
+            yield pd.DataFrame(dict(zip(("ids", "starts", "first_ids"), columns))) if offsets else columns[0]
 
-    return docs.withColumn("ids", ids(F.col("text")))
+    if not offsets:
+        return docs.withColumn("ids", coded("text"))
+    return docs.withColumn("_coded", coded("text")).withColumns({c: F.col(f"_coded.{c}") for c in ("ids", "starts", "first_ids")}).drop("_coded")
 
 
-def decode(tokens: DataFrame, ranks_path: str) -> DataFrame:
-    """The columns of ``tokens`` and ``decoded``: the bytes of ``ids`` (array of token ids; none for null)."""
+def decode(tokens: DataFrame, ranks_path: str, part: tuple[int, int] | None = None) -> DataFrame:
+    """The columns of ``tokens`` and ``decoded``: the bytes of ``ids`` (array of token ids; none for null).
+
+    ``part`` = (begin, end) asks for these characters of each text only, counted from 0, without end. It needs the offsets of
+    ``encode``; only the tokens of the pieces that hold the part are decoded.
+    """
+    if part is not None and not 0 <= part[0] <= part[1]:
+        raise ValueError(f"not a part of a text: {part}")
 
     @F.pandas_udf("binary")
     def data(frames: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -129,7 +143,17 @@ def decode(tokens: DataFrame, ranks_path: str) -> DataFrame:
         for frame in frames:
             yield pd.Series([b"".join(map(words.__getitem__, ids.tolist())) if ids is not None else b"" for ids in frame], dtype=object)
 
-    return tokens.withColumn("decoded", data(F.col("ids")))
+    if part is None:
+        return tokens.withColumn("decoded", data(F.col("ids")))
+    begin, end = map(F.lit, part)
+    # Pieces before the part's first one, and up to its last one.
+    before = F.greatest(F.size(F.filter("starts", lambda s: s <= begin)) - 1, F.lit(0))
+    until = F.size(F.filter("starts", lambda s: s < end))
+    first = F.coalesce(F.get("first_ids", before), F.lit(0))
+    some = F.slice("ids", first + 1, F.greatest(F.coalesce(F.get("first_ids", until), F.size("ids")) - first, F.lit(0)))
+    text = F.decode(data(some), "UTF-8")
+    cut = F.substring(text, begin - F.coalesce(F.get("starts", before), F.lit(0)) + 1, end - begin)
+    return tokens.withColumn("decoded", F.coalesce(F.encode(cut, "UTF-8"), F.lit(b"")))
 
 
 def byte_tokens(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:

@@ -36,6 +36,16 @@ def test_byte_tokens_equal_the_library(spark, odd_texts):
     assert encode(docs.limit(0), path).count() == 0
 
 
+def test_parts_of_texts_are_decoded_by_offsets(spark, odd_texts):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    docs = spark.createDataFrame(list(enumerate(odd_texts)), "doc_id long, text string")
+    tokens = encode(docs, path, offsets=True)
+    assert [r["ids"] for r in tokens.collect()] == [r["ids"] for r in encode(docs, path).collect()]
+    for begin, end in ((0, 4), (3, 9), (5, 5), (200, 10_000)):
+        for row in decode(tokens, path, (begin, end)).collect():
+            assert bytes(row["decoded"]).decode() == (row["text"] or "")[begin:end], (begin, end, row["text"])
+
+
 def test_digests_of_byte_tokens(spark, small_dir):
     import tiktoken
 
