@@ -77,27 +77,29 @@ def near_values(values: list[int], x: int) -> list[int]:
 
 
 def find_notices(docs: DataFrame) -> DataFrame:
-    """The columns of ``docs``, n_words and ``notices``: array of (label, base, word, edits), ordered by word.
+    """The columns of ``docs``, n_words and ``notices``: array of (label, base, word, last, edits, size), ordered by word.
 
-    Words are runs of ASCII letters and digits and of all other characters beyond ASCII; ASCII is lower-cased. ``word`` is the
-    number of the first word of a notice, ``base`` marks the PHRASES found without an edit. A null text counts as empty. The new columns
+    Words are runs of ASCII letters and digits and of all other characters beyond ASCII; ASCII is lower-cased. ``word`` and ``last`` are
+    the numbers of the first and the last word of a notice as it stands in the text, ``size`` is the length of its phrase, ``base`` marks the PHRASES found without an edit. A null text counts as empty. The new columns
     replace those of the same name.
     """
     phrases = [Phrase(t, label, True) for t, label in PHRASES.items()] + [Phrase(t, label, False) for t, label in NOTICES.items()]
 
-    @F.pandas_udf("n_words long, notices array<struct<label string, base boolean, word long, edits int, size int>>")
+    @F.pandas_udf("n_words long, notices array<struct<label string, base boolean, word long, last long, edits int, size int>>")
     def scan(texts: pd.Series) -> pd.DataFrame:
         out = []
         for text in texts:
             words = (text or "").encode().translate(FOLD).split()
             data = b" " + b" ".join(words) + b" "
             found = [
-                (p.label, p.base and not edits, data.rfind(b" ", 0, start + 1), edits, len(p.text)) for p in phrases for start, _, edits in p.places(data)
+                (p.label, p.base and not edits, data.rfind(b" ", 0, start + 1), start + len(data[start:end].rstrip()), edits, len(p.text))
+                for p in phrases
+                for start, end, edits in p.places(data)
             ]
             rows, word, at = [], 0, 0
-            for label, base, start, edits, size in sorted(found, key=lambda f: (f[2], f[0])):
+            for label, base, start, end, edits, size in sorted(found, key=lambda f: (f[2], f[0])):
                 word, at = word + data.count(b" ", at, start), start
-                rows.append({"label": label, "base": base, "word": word, "edits": edits, "size": size})
+                rows.append({"label": label, "base": base, "word": word, "last": word + data.count(b" ", start + 1, end), "edits": edits, "size": size})
             out.append((len(words), rows))
         return pd.DataFrame(out, columns=["n_words", "notices"])
 

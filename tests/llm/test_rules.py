@@ -121,6 +121,13 @@ def test_license_phrases(spark, small_dir, prose):
     assert found[4] == [("reserved", True, 1, 0)] and found[6] == [("gpl", True, 0, 0), ("gpl", True, 3, 0)] and found[7] == [("gpl", False, 0, 1)]
 
 
+def test_license_notices_end_where_the_text_does(spark):
+    texts = ["x general pubic license y", "generalpublic license y", "a gen eral public license y", "cc by cc by", "all rights reserved"]
+    rows = find_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = {r["doc_id"]: [(n["word"], n["last"]) for n in r["notices"]] for r in rows}
+    assert found == {0: [(1, 3)], 1: [(0, 1)], 2: [(1, 4)], 3: [(0, 1), (2, 3)], 4: [(0, 2)]}
+
+
 def test_url_rules(spark, small_dir):
     urls = [None, "", "nothing", "http://A.Example.ORG/es/1?x", "http://example.org/es", "https://notexample.org/en/12", "x://example.org/en/12#y", "http://com/de/", "http://acom/de/", "http://b.net", "http://org?/"]
     rows = {r["page_id"]: r for r in judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()}
