@@ -6,6 +6,7 @@ import base64
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 from itertools import chain
 
 import numpy as np
@@ -14,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
-#: Pieces whose ids are remembered; beyond that the memory of a task starts anew.
+#: Pieces whose ids are remembered, and their greatest length; beyond that number the memory of a task starts anew.
 CACHED_PIECES = 100_000
+CACHED_LENGTH = 64
 
 
 @lru_cache(1)
@@ -56,39 +58,35 @@ def piece_starts(text: str) -> np.ndarray:
     return np.flatnonzero(start)
 
 
+@lru_cache(2)
+def merger(ranks_path: str):
+    """The library's own merging of bytes by rank, for one piece at a time: its pattern takes any text as a whole."""
+    import tiktoken
+
+    with open(ranks_path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding(ranks_path, pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+
+
 class Pieces(dict):
-    """The ids of each piece seen so far; a new one is merged by the ranks."""
+    """The ids of each piece seen so far; a new one is merged, and remembered if it is short."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks_path: str):
         super().__init__()
-        self.ranks = ranks
+        self.merge = merger(ranks_path).encode_ordinary
 
     def __missing__(self, piece: str) -> list[int]:
-        data = piece.encode()
-        if data in self.ranks:
-            ids = [self.ranks[data]]
-        else:
-            parts = [data[i : i + 1] for i in range(len(data))]
-            while len(parts) > 1:
-                best = min((self.ranks.get(a + b, 1 << 40) for a, b in zip(parts, parts[1:])))
-                if best == 1 << 40:
-                    break
-                joined, i = [], 0
-                while i < len(parts):
-                    pair = parts[i] + parts[i + 1] if i + 1 < len(parts) else b""
-                    hit = self.ranks.get(pair) == best
-                    joined.append(pair if hit else parts[i])
-                    i += 1 + hit
-                parts = joined
-            ids = [self.ranks[p] for p in parts]
-        self[piece] = ids
+        ids = self.merge(piece)
+        if len(piece) <= CACHED_LENGTH:
+            if len(self) >= CACHED_PIECES:
+                self.clear()
+            self[piece] = ids
         return ids
 
-
-@lru_cache(2)
-def read_ranks(path: str) -> dict[bytes, int]:
-    with open(path, "rb") as lines:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    def of(self, text: str) -> tuple[list[int], list[list[int]]]:
+        """Where the pieces of ``text`` start, and the ids of each."""
+        at = piece_starts(text).tolist()
+        return at, list(map(self.__getitem__, map(text.__getitem__, map(slice, at, [*at[1:], len(text)]))))
 
 
 def encode(docs: DataFrame, ranks_path: str, offsets: bool = False) -> DataFrame:
@@ -102,20 +100,16 @@ def encode(docs: DataFrame, ranks_path: str, offsets: bool = False) -> DataFrame
 
     @F.pandas_udf(kind)
     def coded(frames: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pieces = Pieces(read_ranks(ranks_path))
+        pieces = Pieces(ranks_path)
         for texts in frames:
             out = []
             for text in texts:
                 if not text:
                     out.append((np.empty(0, np.int32),) * 3)
                     continue
-                at = piece_starts(text).tolist()
-                parts = map(text.__getitem__, map(slice, at, [*at[1:], len(text)]))
-                found = list(map(pieces.__getitem__, parts))
+                at, found = pieces.of(text)
                 places = (np.array(at, np.int32), np.cumsum([0, *map(len, found[:-1])], dtype=np.int32)) if offsets else ()
                 out.append((np.fromiter(chain.from_iterable(found), np.int32), *places))
-                if len(pieces) > CACHED_PIECES:
-                    pieces.clear()
             columns = [pd.Series([row[k] for row in out], dtype=object) for k in range(3 if offsets else 1)]
             yield pd.DataFrame(dict(zip(("ids", "starts", "first_ids"), columns))) if offsets else columns[0]
 
@@ -135,13 +129,9 @@ def decode(tokens: DataFrame, ranks_path: str, part: tuple[int, int] | None = No
 
     @F.pandas_udf("binary")
     def data(frames: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        ranks = read_ranks(ranks_path)
-        words = np.empty(max(ranks.values()) + 1, dtype=object)
-        for token, rank in ranks.items():
-            words[rank] = token
-        words = words.tolist()
+        decoded = merger(ranks_path).decode_bytes
         for frame in frames:
-            yield pd.Series([b"".join(map(words.__getitem__, ids.tolist())) if ids is not None else b"" for ids in frame], dtype=object)
+            yield pd.Series([decoded(ids.tolist()) if ids is not None else b"" for ids in frame], dtype=object)
 
     if part is None:
         return tokens.withColumn("decoded", data(F.col("ids")))
@@ -156,13 +146,29 @@ def decode(tokens: DataFrame, ranks_path: str, part: tuple[int, int] | None = No
     return tokens.withColumn("decoded", F.coalesce(F.encode(cut, "UTF-8"), F.lit(b"")))
 
 
+def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """The columns of ``docs``, n_tokens, and digests of the token ids of ``text`` and of the bytes decoded from them.
+
+    Ids and bytes stay in the task that makes them, one text at a time. A null or empty text has no tokens. ``ids_sha256`` is taken from
+    the decimal ids, joined by commas. The new columns replace those of the same name.
+    """
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(frames: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        pieces, decoded = Pieces(ranks_path), merger(ranks_path).decode_bytes
+        for texts in frames:
+            out = []
+            for text in texts:
+                ids = list(chain.from_iterable(pieces.of(text)[1])) if text else []
+                out.append((len(ids), sha256(",".join(map(str, ids)).encode()).hexdigest(), sha256(decoded(ids)).hexdigest()))
+            yield pd.DataFrame(out, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    found = {c: F.col(f"_digests.{c}") for c in ("n_tokens", "ids_sha256", "decoded_sha256")}
+    return docs.withColumn("_digests", digests("text")).withColumns(found).drop("_digests")
+
+
 def byte_tokens(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Per document the number of its tokens, and digests of the ids and of the text decoded from them."""
     ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    return decode(encode(docs, ranks_path).drop("text"), ranks_path).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return round_trip(docs, ranks_path).drop("text")

@@ -11,9 +11,9 @@ from __future__ import annotations
 import os
 import struct
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -28,7 +28,7 @@ BLOCK = 4096
 FITTING = 0.95
 ROW_IDS = 1 << 18
 HEADER = struct.Struct("<IIBI")
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 ROWS = "part int, start long, n_ids long, doc_ids array<long>, sizes array<int>, block_starts array<int>, blocks binary"
 
 
@@ -62,7 +62,7 @@ def tokenizer(path: str):
 
 
 class Words(dict):
-    """Ids of space-separated words. The tokenizer drops white space and never joins across it, so each word is encoded once."""
+    """Ids of space-separated words, as packed 32-bit integers. The tokenizer drops white space and never joins across it, so each word is encoded once."""
 
     def __init__(self, path: str):
         super().__init__()
@@ -74,7 +74,7 @@ class Words(dict):
         new = list({word for words in texts for word in words if word not in self})
         for begin in range(0, len(new), 10_000):
             some = new[begin : begin + 10_000]
-            self.update(zip(some, (tuple(e.ids) for e in tokenizer(self.path).encode_batch_fast(some, add_special_tokens=False))))
+            self.update(zip(some, (array("I", e.ids).tobytes() for e in tokenizer(self.path).encode_batch_fast(some, add_special_tokens=False))))
 
 
 def write_tokens(docs: DataFrame, tokenizer_path: str, end_id: int, path: str) -> None:
@@ -85,7 +85,7 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, end_id: int, path: str) -
     """
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, part, start = Words(tokenizer_path), TaskContext.get().partitionId(), 0
+        words, part, start, end = Words(tokenizer_path), TaskContext.get().partitionId(), 0, array("I", [end_id]).tobytes()
         owners, held, total = [], [], 0
 
         def row() -> pd.DataFrame:
@@ -101,7 +101,7 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, end_id: int, path: str) -
                 split = [(text or "").replace("\n", " ").split(" ") for text in texts[begin : begin + 500]]
                 words.learn(split)
                 for owner, own in zip(known[begin:], split):
-                    held.append(np.fromiter(chain(chain.from_iterable(map(words.__getitem__, own)), (end_id,)), np.int64))
+                    held.append(np.frombuffer(b"".join(map(words.__getitem__, own)) + end, np.uint32))
                     owners.append(owner)
                     total += len(held[-1])
                     if total >= ROW_IDS:
@@ -116,10 +116,9 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, end_id: int, path: str) -
     ordered.mapInPandas(run, ROWS).write.parquet(path)
 
 
-def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """(doc_id, start, ids) from a folder of write_tokens; start counts the ids of all documents before."""
+def documents_in(spark: SparkSession, path: str, columns: str, describe: Callable[[list[np.ndarray]], dict]) -> DataFrame:
+    """(doc_id, start) and what ``describe`` makes of the ids of each document, from a folder of write_tokens."""
     rows = spark.read.schema(ROWS).parquet(path)
-    # One row per file.
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = rows.groupBy("part").agg(F.sum("n_ids").alias("n")).select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
 
@@ -127,11 +126,27 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
         for frame in frames:
             for row in frame.itertuples(index=False):
                 edges = [*row.block_starts, len(row.blocks)]
-                flat = np.concatenate([unpack(row.blocks[a:b]) for a, b in zip(edges, edges[1:])]).astype(np.int64)
+                flat = np.concatenate([unpack(row.blocks[a:b]) for a, b in zip(edges, edges[1:])])
                 ends = np.cumsum(row.sizes)
-                yield pd.DataFrame({"doc_id": pd.array([None if pd.isna(x) else int(x) for x in row.doc_ids], "Int64"), "start": row.offset + row.start + ends - row.sizes, "ids": np.split(flat, ends[:-1])})
+                owners = pd.array([None if pd.isna(x) else int(x) for x in row.doc_ids], "Int64")
+                yield pd.DataFrame({"doc_id": owners, "start": row.offset + row.start + ends - row.sizes} | describe(np.split(flat, ends[:-1])))
+
+    # One number per file is sent to the readers, instead of the files' content to the numbers.
+    return rows.join(F.broadcast(parts), "part").mapInPandas(run, f"doc_id long, start long, {columns}")
+
+
+def read_tokens(spark: SparkSession, path: str) -> DataFrame:
+    """(doc_id, start, ids) from a folder of write_tokens; start counts the ids of all documents before."""
+    return documents_in(spark, path, "ids array<long>", lambda ids: {"ids": ids})
+
+
+def read_checksums(spark: SparkSession, path: str) -> DataFrame:
+    """(doc_id, start, n_tokens, ids_crc32) from a folder of write_tokens, to compare two sets of files without moving their ids.
 
-    return rows.join(parts, "part").mapInPandas(run, "doc_id long, start long, ids array<long>")
+    The checksum is taken over the ids as little-endian unsigned 32-bit integers.
+    """
+    sums = lambda ids: {"n_tokens": list(map(len, ids)), "ids_crc32": [zlib.crc32(x.astype("<u4").tobytes()) for x in ids]}
+    return documents_in(spark, path, "n_tokens long, ids_crc32 long", sums)
 
 
 def token_file_digests(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
@@ -139,9 +154,4 @@ def token_file_digests(spark: SparkSession, data_dir: str, tokenizer_path: str |
     tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     path = shared_folder(spark)
     write_tokens(spark.read.parquet(f"{data_dir}/documents.parquet"), tokenizer_path, 2, path)
-
-    @F.pandas_udf("long")
-    def checksum(ids: pd.Series) -> pd.Series:
-        return pd.Series([zlib.crc32(x.astype("<u4").tobytes()) for x in ids], dtype="int64")
-
-    return read_tokens(spark, path).select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), checksum("ids").alias("ids_crc32"))
+    return read_checksums(spark, path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import random
@@ -10,12 +11,21 @@ import zlib
 import numpy as np
 import pytest
 
-from linkgraph.llm.byte_bpe import byte_tokens, decode, encode, read_ranks
-from linkgraph.llm.token_files import pack, read_tokens, token_file_digests, unpack, write_tokens
+from linkgraph.llm.byte_bpe import byte_tokens, decode, encode
+from linkgraph.llm.token_files import pack, read_checksums, read_tokens, token_file_digests, unpack, write_tokens
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+def byte_library(path):
+    """The tokenizer library with its own splitting."""
+    import tiktoken
+
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 @pytest.fixture()
 def odd_texts(prose):
     pick = random.Random(5)
@@ -25,10 +35,8 @@ def odd_texts(prose):
 
 
 def test_byte_tokens_equal_the_library(spark, odd_texts):
-    import tiktoken
-
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=read_ranks(path), special_tokens={})
+    library = byte_library(path)
     docs = spark.createDataFrame(list(enumerate(odd_texts)), "doc_id long, text string")
     for row in decode(encode(docs, path), path).collect():
         assert row["ids"] == library.encode_ordinary(row["text"] or ""), repr(row["text"])
@@ -36,6 +44,15 @@ def test_byte_tokens_equal_the_library(spark, odd_texts):
     assert encode(docs.limit(0), path).count() == 0
 
 
+def test_very_long_pieces(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    long = ["".join(random.Random(2).choices("abcdefgh", k=1_000_000)), "=" * 300_000 + "1" * 300_000, " " * 1_000_000]
+    rows = decode(encode(spark.createDataFrame([(t,) for t in long], "text string"), path), path).collect()
+    assert all(bytes(r["decoded"]).decode() == r["text"] for r in rows)
+    # The library's own pattern gives up on a million spaces.
+    assert all(r["ids"] == byte_library(path).encode_ordinary(r["text"]) for r in rows if r["text"][0] != " ")
+
+
 def test_parts_of_texts_are_decoded_by_offsets(spark, odd_texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     docs = spark.createDataFrame(list(enumerate(odd_texts)), "doc_id long, text string")
@@ -47,10 +64,8 @@ def test_parts_of_texts_are_decoded_by_offsets(spark, odd_texts):
 
 
 def test_digests_of_byte_tokens(spark, small_dir):
-    import tiktoken
-
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=read_ranks(path), special_tokens={})
+    library = byte_library(path)
     texts = dict(spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text").collect())
     for row in byte_tokens(spark, small_dir).collect():
         ids = library.encode_ordinary(texts[row["doc_id"]] or "")
@@ -83,6 +98,9 @@ def test_token_files_hold_the_library_ids(spark, odd_texts, scratch_dir):
     assert [r["doc_id"] for r in rows] == [None, *(7 * i for i in range(len(odd_texts)))]
     want = library_ids(["no id", *odd_texts])
     assert [r["ids"] for r in rows] == want
+    assert read_tokens(spark, f"{scratch_dir}/tokens").count() == read_checksums(spark, f"{scratch_dir}/tokens").count() == len(rows)
+    write_tokens(docs.limit(0), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 2, f"{scratch_dir}/none")
+    assert read_tokens(spark, f"{scratch_dir}/none").count() == 0
     assert [r["start"] for r in rows] == np.cumsum([0, *map(len, want[:-1])]).tolist()
 
 
