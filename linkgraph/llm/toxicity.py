@@ -6,17 +6,16 @@ may have been meant, and the cheapest way through it, under a model of which let
 
 from __future__ import annotations
 
-import math
 import re
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, compress
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,8 +43,10 @@ TRAINING_ROWS = 20_000
 FEATURES = 1 << 18
 #: Keeps the weights of rare words small.
 REGULARISATION = 2e-4
-#: Word beginnings of these lengths count as well, for words that share a stem.
+#: Word beginnings of so many bytes count as well, for words that share a stem.
 STEMS = (4, 5)
+#: Turns every ASCII character that isn't a letter into a space.
+LETTERS = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
 
 
 @lru_cache(1)
@@ -166,12 +167,49 @@ def restore(docs: DataFrame, costs: np.ndarray) -> DataFrame:
     return docs.withColumn("restored", restored("text"))
 
 
-def with_features(docs: DataFrame) -> DataFrame:
-    """(docs' columns, features): which words and word beginnings ``restored`` has, hashed."""
-    words = F.array_distinct(F.regexp_extract_all("restored", F.lit(r"(\p{L}+)"), F.lit(1)))
-    stems = [F.expr(f"transform(filter(words, w -> length(w) > {n}), w -> concat('^', substring(w, 1, {n})))") for n in STEMS]
-    found = docs.withColumn("words", words).withColumn("terms", F.concat("words", *stems))
-    return HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features").transform(found).drop("words", "terms")
+def hashed_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """(text, feature) for each distinct word and word beginning of each text, in ascending order."""
+    own = [set(text.encode().translate(LETTERS).split()) for text in texts]
+    words, owner = list(chain.from_iterable(own)), np.repeat(np.arange(len(own)), list(map(len, own)))
+    if not words:
+        return owner, owner
+    sizes, found = np.array(list(map(len, words))), []
+    for n in (0, *STEMS):
+        on = sizes > n
+        part = np.array([word[: n or None] for word in compress(words, on)], dtype=object)
+        hashed = pd.util.hash_array(part, categorize=False) >> np.uint64(n)  # other features for beginnings
+        found.append(owner[on] * FEATURES + (hashed % np.uint64(FEATURES)).astype(np.int64))
+    return np.divmod(np.unique(np.concatenate(found)), FEATURES)
+
+
+def with_features(docs: DataFrame, costs: np.ndarray) -> DataFrame:
+    """The columns of ``docs`` and features, a sparse vector that marks what ``hashed_words`` finds in the restored ``text``."""
+
+    @F.pandas_udf("array<int>")
+    def found(frames: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        restorer = Restorer(costs)
+        for texts in frames:
+            yield pd.Series([hashed_words([restorer.text(text or "")])[1] for text in texts], dtype=object)
+
+    vector = F.udf(lambda places: SparseVector(FEATURES, places, [1.0] * len(places)), VectorUDT())
+    return docs.withColumn("features", vector(found("text")))
+
+
+def scores(docs: DataFrame, costs: np.ndarray, weights: np.ndarray, intercept: float) -> DataFrame:
+    """(doc_id, score) of the restored ``text`` by a logistic regression with these weights."""
+
+    @F.pandas_udf("double")
+    def score(frames: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        restorer = Restorer(costs)
+        for texts in frames:
+            out = []
+            for begin in range(0, len(texts), 200):
+                restored = [restorer.text(text or "") for text in texts[begin : begin + 200]]
+                text, feature = hashed_words(restored)
+                out.append(np.bincount(text, weights[feature], len(restored)) + intercept)
+            yield pd.Series(1 / (1 + np.exp(-np.concatenate([np.empty(0), *out]))))
+
+    return docs.select("doc_id", score("text").alias("score"))
 
 
 def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -186,15 +224,14 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     costs = letter_costs(docs)
     known = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("double").alias("toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
-    training = saved(with_features(restore(docs.join(F.broadcast(chosen), "doc_id"), costs)).select("features", "toxic"))
+    training = saved(with_features(docs.join(F.broadcast(chosen), "doc_id"), costs).select("features", "toxic"))
     count = dict(training.groupBy("toxic").count().collect())
     if len(count) < 2:
         share = F.lit(float(bool(count.get(1.0))))
         scored = docs.select("doc_id", share.alias("score"))
     else:
         model = LogisticRegression(labelCol="toxic", regParam=REGULARISATION, standardization=False, maxIter=60).fit(training)
-        found = model.transform(with_features(restore(docs, costs)))
-        scored = found.select("doc_id", vector_to_array("probability")[1].alias("score"))
+        scored = scores(docs, costs, model.coefficients.toArray(), model.intercept)
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from linkgraph.llm.toxicity import Restorer, held_out_toxicity, letter_costs, toxicity
+from linkgraph.llm.toxicity import Restorer, held_out_toxicity, letter_costs, restore, toxicity
 
 INSULTS = ["idiot", "stupid", "worthless", "clown"]
 DISGUISED = ["1d10t", "i d i o t", "st*pid", "stuuupid"]
@@ -24,11 +24,14 @@ def corpus():
 
 
 def test_disguised_words_are_restored(spark, corpus):
-    restorer = Restorer(letter_costs(spark.createDataFrame([(t,) for t in corpus], "text string")))
+    costs = letter_costs(spark.createDataFrame([(t,) for t in corpus], "text string"))
+    restorer = Restorer(costs)
     wanted = {"1d10t": "idiot", "An i d i o t!": "an idiot!", "c.l.o.w.n": "clown", "st*pid cl0wn!!": "stupid clown!!", "stuuupid": "stupid", "$tupid,": "stupid,"}
     assert {text: restorer.text(text) for text in wanted} == wanted
     same = ["the old river", "in 2024, at 10:30!!!", "", "*** $$$", "a b", "été ß 漢字"]
     assert [restorer.text(text) for text in same] == same
+    docs = restore(spark.createDataFrame([(1, "A cl0wn"), (2, None)], "doc_id long, text string"), costs)
+    assert [r["restored"] for r in docs.orderBy("doc_id").collect()] == ["a clown", ""]
 
 
 def test_disguised_insults_are_found(spark, corpus):
