@@ -1,4 +1,4 @@
-"""Command line: ``python -m linkgraph <build|gate|sample|labels> ...``."""
+"""Command line: ``python -m linkgraph <build|gate|sample|labels|index|find|neighborhood> ...``."""
 
 from __future__ import annotations
 
@@ -43,6 +43,20 @@ def main(argv: list[str] | None = None) -> int:
     lab.add_argument("--seed-cache", default=None)
     lab.add_argument("--rebuild", action="store_true")
 
+    i = sub.add_parser("index", help="write the tables for look-ups beside a written graph")
+    i.add_argument("--graph", required=True)
+    i.add_argument("--crosswalk", required=True)
+
+    f = sub.add_parser("find", help="find nodes of an indexed graph by any name or id")
+    f.add_argument("--graph", required=True)
+    f.add_argument("text")
+
+    n = sub.add_parser("neighborhood", help="show drugs and diseases of one gene of an indexed graph")
+    n.add_argument("--graph", required=True)
+    n.add_argument("--drugs", type=int, default=8)
+    n.add_argument("--diseases", type=int, default=10)
+    n.add_argument("gene", help="the gene's id, as find gives it")
+
     args = p.parse_args(argv)
     spark = _session(f"linkgraph-{args.cmd}")
     if args.cmd == "build":
@@ -65,6 +79,19 @@ def main(argv: list[str] | None = None) -> int:
 
         print(json.dumps(run_sampling(spark, args.claims, args.associations, args.crosswalk, args.out, args.n, args.seed), indent=2))
         return 0
+    if args.cmd == "index":
+        from linkgraph.plans.lookup_job import run_index
+        from linkgraph.sources.inputs import read_crosswalk
+
+        run_index(spark, args.graph, read_crosswalk(spark, args.crosswalk))
+        return 0
+    if args.cmd in ("find", "neighborhood"):
+        from linkgraph.plans.lookup_job import find, stored_neighborhood
+
+        rows = find(spark, args.graph, args.text) if args.cmd == "find" else stored_neighborhood(spark, args.graph, args.gene, args.drugs, args.diseases)
+        for row in rows.toLocalIterator():
+            print(json.dumps(row.asDict(), ensure_ascii=False))
+        return 0
     if args.cmd == "labels":
         from linkgraph.operators import naming
         from linkgraph.plans.build_job import read_graph

@@ -9,6 +9,7 @@ from linkgraph.functions.text import (
     is_missing_trimmed,
     is_null_token,
     null_if_missing,
+    search_key,
     strip_ws,
 )
 from linkgraph.functions.curie import (
@@ -32,6 +33,7 @@ __all__ = [
     "is_null_token",
     "is_unlabeled",
     "prefix_or_empty",
+    "search_key",
     "strip_ws",
     "token_to_curie",
 ]

@@ -50,6 +50,11 @@ def strip_ws(c: Column | str) -> Column:
     return F.when(edge, F.btrim(c, chars)).otherwise(c)
 
 
+def search_key(c: Column | str) -> Column:
+    """A text for comparison: trimmed, each run of white space as one blank, upper case."""
+    return F.upper(F.regexp_replace(strip_ws(c), WHITESPACE_CLASS + "+", " "))
+
+
 def is_null_token(c: Column | str) -> Column:
     """True when the value is null or exactly one of the null tokens (no trimming)."""
     c = _col(c)

@@ -85,16 +85,30 @@ def resolve_candidates(lookups: DataFrame) -> DataFrame:
     )
 
 
+def _preferred():
+    """Order of records of the same time: 'ok' before 'not_found', then the smallest label, ontology and so on."""
+    return [F.when(F.col("status") == OK, 0).otherwise(1), *[F.col(c).asc_nulls_last() for c in ("label", "ontology", "obsolete", "iri")]]
+
+
 def latest_records(records: DataFrame) -> DataFrame:
     """The newest record per curie; ties: 'ok' before 'not_found', then the smallest label, ontology and so on."""
-    w = Window.partitionBy("curie").orderBy(
-        F.col("fetched_at").desc_nulls_last(),
-        F.when(F.col("status") == OK, 0).otherwise(1),
-        *[F.col(c).asc_nulls_last() for c in ("label", "ontology", "obsolete", "iri")],
-    )
+    w = Window.partitionBy("curie").orderBy(F.col("fetched_at").desc_nulls_last(), *_preferred())
     return records.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*CACHE_COLUMNS)
 
 
+def label_versions(records: DataFrame) -> DataFrame:
+    """(curie, valid_from, valid_to, label, ontology, obsolete, iri, status): which label each id had from when to when.
+
+    A record opens a version if it differs from the one before it in time; valid_to is null for the last version.
+    """
+    same_time = Window.partitionBy("curie", "fetched_at").orderBy(*_preferred())
+    by_time = Window.partitionBy("curie").orderBy("fetched_at")
+    one = records.withColumn("_n", F.row_number().over(same_time)).where("_n = 1")
+    value = F.struct(*CACHE_COLUMNS[1:])
+    opened = one.withColumn("_before", F.lag(value).over(by_time)).where(F.col("_before").isNull() | (F.col("_before") != value))
+    return opened.select("curie", F.col("fetched_at").alias("valid_from"), F.lead("fetched_at").over(by_time).alias("valid_to"), *CACHE_COLUMNS[1:])
+
+
 def labels_pending(unlabeled_ids: DataFrame, cache: DataFrame) -> DataFrame:
     """Unlabeled ids that no cache row covers ('not_found' rows count as covered)."""
     covered = cache.select(strip_ws("curie").alias("curie"))

@@ -8,6 +8,8 @@ Each function takes a SparkSession and the folder that holds the inputs
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linkgraph.operators import (
@@ -18,18 +20,24 @@ from linkgraph.operators import (
     evidence,
     ingest,
     labels,
+    lineage,
     mapping,
     naming,
     normalize,
     paths,
     quality,
+    relevance,
     sampling,
+    suggestions,
     xref,
 )
+from linkgraph.plans.build_job import run_build
 from linkgraph.plans.graph import GraphBuild
+from linkgraph.plans.lookup_job import NAME_INDEX, run_index
 from linkgraph.plans.split_job import run_category_split
-from linkgraph.sinks.shared import shared_folder
+from linkgraph.sinks.shared import saved, shared_folder
 from linkgraph.sources.inputs import load_inputs
+from linkgraph.streaming.label_history import read_label_history, start_label_history
 
 HUB_GENE = "NCBIGene:99999999"
 
@@ -356,7 +364,50 @@ def naming_by_category(spark, data_dir, allow: int = 0) -> DataFrame:
     return quality.naming_by_category(graph(spark, data_dir).final_nodes, allow)
 
 
+def gene_key_suggestions(spark, data_dir) -> DataFrame:
+    g = graph(spark, data_dir)
+    return suggestions.gene_key_suggestions(saved(g.unresolved_keys), g.clean_claims, g.aliases, g.by_symbol, g.by_accession)
+
+
+def mapping_proposals(spark, data_dir) -> DataFrame:
+    g = graph(spark, data_dir)
+    return suggestions.mapping_proposals(g.resolved_claims, g.mapped_claims, g.predicates, g.inputs.model_terms)
+
+
+def disease_match_candidates(spark, data_dir) -> DataFrame:
+    g = graph(spark, data_dir)
+    return suggestions.disease_match_candidates(
+        g.normalize_report, g.xref_ambiguous, g.ontology_labels, g.unlabeled_diseases, g.final_disease_nodes, g.final_edges
+    )
+
+
+def row_lineage(spark, data_dir) -> DataFrame:
+    g = graph(spark, data_dir)
+    return lineage.row_lineage(g.inputs.claims, g.inputs.associations, g.by_symbol, g.by_accession, g.predicates, g.normalize_report)
+
+
+# look-ups in a written graph
+def name_index(spark, data_dir) -> DataFrame:
+    """The index as the jobs write it beside the graph."""
+    folder, inputs = shared_folder(spark), load_inputs(spark, data_dir)
+    run_build(spark, inputs, folder)
+    run_index(spark, folder, inputs.crosswalk)
+    return spark.read.parquet(os.path.join(folder, NAME_INDEX))
+
+
+def label_history(spark, data_dir) -> DataFrame:
+    """All label versions, after the lookups (one file or a folder) have gone through the stream."""
+    folder = shared_folder(spark)
+    history = os.path.join(folder, "history")
+    start_label_history(spark, os.path.join(data_dir, "term_lookups.parquet*"), history, os.path.join(folder, "progress")).awaitTermination()
+    return read_label_history(spark, history)
+
+
 # other views of the graph
+def disease_drug_relevance(spark, data_dir, disease: str | None = None, restart: float = 0.5) -> DataFrame:
+    return relevance.disease_drug_relevance(graph(spark, data_dir).final_edges, disease, restart)
+
+
 def edge_evidence(spark, data_dir) -> DataFrame:
     return graph(spark, data_dir).edge_evidence
 

@@ -574,6 +574,60 @@ FROM (SELECT e.*, CASE WHEN n.category = 'biolink:Disease' AND contains(n.id, ':
                             WHEN split_part(n.id, ':', 1) IN ('HP', 'MP', 'OBA') THEN 'biolink:PhenotypicFeature' END END AS retyped
       FROM graph_edges e JOIN graph_nodes n ON n.id = e.object)""")
 
+_KEY = lambda x: f"upper(regexp_replace({_strip(x)}, '{WHITESPACE_CLASS}+', ' ', 'g'))"
+GENE_KEY_SUGGESTIONS_SQL = _with(_BASE[:4] + [UNRESOLVED, ALIASES, ("pairs", """
+SELECT DISTINCT upper(gene_symbol) AS symbol, ensembl_id FROM clean_claims WHERE ensembl_id IS NOT NULL"""), ("reasons", """
+SELECT 'claims' AS source, key, entrez_id, 'synonym' AS reason
+FROM unresolved JOIN (SELECT entrez_id, unnest(synonyms) AS synonym FROM aliases) ON synonym = key WHERE source = 'claims'
+UNION SELECT 'claims', key, entrez_id, 'spelling' FROM unresolved JOIN xw_symbol ON damerau_levenshtein(key, symbol) = 1 WHERE source = 'claims'
+UNION SELECT 'claims', key, entrez_id, 'accession' FROM unresolved JOIN pairs p ON p.symbol = key JOIN xw_accession USING (ensembl_id) WHERE source = 'claims'
+UNION SELECT 'associations', key, entrez_id, 'symbol' FROM unresolved JOIN pairs p ON p.ensembl_id = key JOIN xw_symbol USING (symbol) WHERE source = 'associations'""")],
+    """
+SELECT source, key, 'NCBIGene:' || entrez_id AS gene_id, list_sort(list(reason)) AS reasons, any_value(n) AS n
+FROM reasons JOIN unresolved USING (source, key) GROUP BY ALL""")
+DISEASE_MATCH_CANDIDATES_SQL = _with(_GRAPH + [UNLABELED, ("unmapped", "SELECT source_id FROM norm_report WHERE status = 'unmapped'"), ("found", f"""
+SELECT curie AS source_id, unnest(mondo_ids) AS mondo_id, true AS x, false AS n FROM xref_ambiguous WHERE curie IN (SELECT source_id FROM unmapped)
+UNION ALL SELECT g.id, l.id, false, true FROM graph_nodes g JOIN onto_labels l ON {_KEY('g.name')} = {_KEY('l.label')}
+WHERE g.id IN (SELECT source_id FROM unmapped) AND g.id NOT IN (SELECT id FROM unlabeled_ids)"""),
+    ("links", "SELECT DISTINCT object AS disease, subject AS gene FROM graph_edges WHERE knowledge_source = 'OpenTargets'")], """
+SELECT source_id, mondo_id, by_xref, by_name, n_genes, shared_genes,
+       CASE WHEN n_genes + n_other > 0 THEN shared_genes / (n_genes + n_other - shared_genes) ELSE 0.0::DOUBLE END AS similarity
+FROM (SELECT source_id, mondo_id, bool_or(x) AS by_xref, bool_or(n) AS by_name,
+             (SELECT count(*) FROM links WHERE disease = source_id) AS n_genes, (SELECT count(*) FROM links WHERE disease = mondo_id) AS n_other,
+             (SELECT count(*) FROM links a JOIN links b USING (gene) WHERE a.disease = source_id AND b.disease = mondo_id) AS shared_genes
+      FROM found GROUP BY 1, 2)""")
+ROW_LINEAGE_SQL = _with(_NORM, f"""
+SELECT source, raw_gene, raw_partner, raw_type, outcome, CASE WHEN outcome = 'edge' THEN subject END AS subject,
+       CASE WHEN outcome = 'edge' THEN predicate END AS predicate, CASE WHEN outcome = 'edge' THEN object END AS object
+FROM (SELECT 'claims' AS source, gene_symbol AS raw_gene, drug_name AS raw_partner, interaction_type AS raw_type,
+             CASE WHEN {_missing('gene_symbol')} OR {_missing('drug_name')} THEN 'incomplete' WHEN entrez_id IS NULL THEN 'unknown_gene'
+                  WHEN predicate IS NULL THEN 'unmapped_type' ELSE 'edge' END AS outcome,
+             'DRUG_NAME:' || {_strip('drug_name')} AS subject, predicate, 'NCBIGene:' || entrez_id AS object
+      FROM interaction_claims LEFT JOIN xw_symbol ON symbol = upper({_strip('gene_symbol')})
+      LEFT JOIN pm_resolved ON source_relationship = lower(coalesce({_clean('interaction_type')}, 'other/unknown'))
+      UNION ALL
+      SELECT 'associations', target_id, a.disease_id, NULL,
+             CASE WHEN {_missing('target_id')} OR {_missing('a.disease_id')} THEN 'incomplete' WHEN entrez_id IS NULL THEN 'unknown_gene' ELSE 'edge' END,
+             'NCBIGene:' || entrez_id, 'biolink:gene_associated_with_condition', coalesce(w.mondo_id, {_curie(_strip('a.disease_id'))})
+      FROM disease_associations a LEFT JOIN xw_accession ON ensembl_id = {_strip('target_id')}
+      LEFT JOIN rewrites w ON w.source_id = {_curie(_strip('a.disease_id'))})""")
+NAME_INDEX_SQL = _with(_GRAPH + [ALIASES, SYNONYMS, ("texts", """
+SELECT id, id AS text, 'id' AS kind FROM graph_nodes
+UNION ALL SELECT id, name, 'name' FROM graph_nodes
+UNION ALL SELECT id, synonym, 'synonym' FROM synonyms
+UNION ALL SELECT id, symbol, 'symbol' FROM graph_nodes JOIN xw_symbol ON id = 'NCBIGene:' || entrez_id
+UNION ALL SELECT id, ensembl_id, 'accession' FROM graph_nodes JOIN xw_accession ON id = 'NCBIGene:' || entrez_id
+UNION ALL SELECT mondo_id, source_id, 'source_id' FROM norm_report WHERE status = 'mapped'""")], f"""
+SELECT term, id, category, name, kinds
+FROM (SELECT {_KEY('text')} AS term, id, list_sort(list(DISTINCT kind)) AS kinds FROM texts GROUP BY 1, 2) JOIN graph_nodes USING (id) WHERE term <> ''""")
+LABEL_HISTORY_SQL = _with(_LABELS + [("one", """
+SELECT * FROM records QUALIFY row_number() OVER (PARTITION BY curie, fetched_at ORDER BY status = 'not_found', label, ontology, obsolete, iri) = 1"""),
+    ("opened", """
+SELECT * FROM one WINDOW w AS (PARTITION BY curie ORDER BY fetched_at)
+QUALIFY row_number() OVER w = 1 OR (label, ontology, obsolete, iri, status) IS DISTINCT FROM lag((label, ontology, obsolete, iri, status)) OVER w""")], """
+SELECT curie, fetched_at AS valid_from, lead(fetched_at) OVER (PARTITION BY curie ORDER BY fetched_at) AS valid_to, label, ontology, obsolete, iri, status
+FROM opened""")
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     name[: -len("_SQL")].lower(): value
