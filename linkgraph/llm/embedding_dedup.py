@@ -75,17 +75,19 @@ def tile_links(axes: np.ndarray, least: float) -> Callable[[pd.DataFrame], pd.Da
 def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     """(vec_id, n_links, component_id, kept): which vectors have a cosine of ``least`` or more, in double precision.
 
-    ``vectors`` has ``vec_id`` (distinct, long) and ``embedding`` (array of numbers). n_links counts the vectors linked
+    ``vectors`` has ``vec_id`` (long) and ``embedding`` (array of numbers). n_links counts the vectors linked
     directly; component_id is the smallest id reachable by links. A vector that is null, zero, or holds a null or
     non-finite component links with nothing; so does a row without vec_id, whose component_id is null and which is kept.
-    Vectors of different lengths are never linked.
+    Vectors of different lengths are never linked. Repeated rows are vectors of their own; rows that share an id, but not the vector, count the
+    links of all its vectors.
 
     Equal vectors are collapsed first, so that a group of copies counts as one. All pairs of the rest are compared, in tiles
     of about TILE by TILE: the work grows with the square of the number of distinct vectors.
     """
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("v"))
     fit = "vec_id IS NOT NULL AND v IS NOT NULL AND size(v) > 0 AND forall(v, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity')) AND exists(v, x -> x <> 0)"
-    usable = rows.where(F.expr(fit)).select("vec_id", F.expr("transform(v, x -> x + 0.0D)").alias("v"))
+    fits = F.coalesce(F.expr(fit), F.lit(False))
+    usable = rows.where(fits).select("vec_id", F.expr("transform(v, x -> x + 0.0D)").alias("v"))
     keyed = usable.withColumn("same", F.sha2(F.col("v").cast("string"), 256))
     classes = keyed.groupBy("same").agg(F.min("vec_id").alias("id"), F.count("*").alias("n"), F.first("v").alias("v"))
     classes = saved(classes.withColumn("largest", F.expr("array_max(transform(v, x -> abs(x)))")))
@@ -114,15 +116,14 @@ def near_vectors(vectors: DataFrame, least: float = 0.9) -> DataFrame:
         found = saved(found)
         groups = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
         linked = found.groupBy("id").agg(F.sum("links").alias("links")).join(groups.withColumnRenamed("component_id", "component"), "id")
+    component = F.coalesce("component", "id")
     judged = member.join(linked, "id", "left").select(
-        "vec_id", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id")
-    )
-    return rows.select("vec_id").join(judged, "vec_id", "left").select(
         "vec_id",
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        F.coalesce("component_id", "vec_id").alias("component_id"),
-        F.coalesce(F.coalesce("component_id", "vec_id") == F.col("vec_id"), F.lit(True)).alias("kept"),
+        (F.coalesce("links", F.lit(0)) + F.col("n") - 1).cast("long").alias("n_links"),
+        component.alias("component_id"),
+        (component == F.col("vec_id")).alias("kept"),
     )
+    return judged.union(rows.where(~fits).select("vec_id", F.lit(0).cast("long"), "vec_id", F.lit(True)))
 
 
 def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,14 +55,20 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             out = []
-            for doc_id, text in zip(frame["doc_id"], frame["text"]):
+            for doc_id, text, text_id in zip(frame["doc_id"], frame["text"], frame["text_id"]):
                 found = shingles(text, size)
                 filled = len(found) > 0
                 set_id = hashlib.blake2b(found.tobytes(), digest_size=16).digest() if filled else None
-                out.append((doc_id, len(found), set_id, registers(found) if filled else None))
-            yield pd.DataFrame(out, columns=["doc_id", "n_shingles", "set_id", "registers"])
+                out.append((doc_id, text_id, len(found), set_id, registers(found) if filled else None))
+            yield pd.DataFrame(out, columns=["doc_id", "text_id", "n_shingles", "set_id", "registers"])
 
-    return docs.mapInPandas(run, "doc_id long, n_shingles long, set_id binary, registers binary")
+    return docs.withColumn("text_id", F.xxhash64("text")).mapInPandas(run, "doc_id long, text_id long, n_shingles long, set_id binary, registers binary")
+
+
+def one_per_id(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """One row per doc_id; of ``repeated`` ids (doc_id, first) the row with the text that is named there."""
+    several = rows.join(repeated, "doc_id").where("text_id = first").select(rows.columns).dropDuplicates(["doc_id"])
+    return rows.join(repeated, "doc_id", "left_anti").union(several)
 
 
 def verified(pairs: DataFrame, signed: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -145,13 +151,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     ``docs`` has ``doc_id`` (long) and ``text``. Two documents are linked if their sets of ``size``-word shingles (ASCII
     lower case) share ``percent`` of their union. component_id is the smallest id reachable by links, and kept marks the document
     that has it. Documents without words, also null texts, link with nothing; neither do rows without doc_id, whose
-    component_id is null and which are kept. Rows that share a doc_id share a component.
+    component_id is null and which are kept. Rows that share a doc_id share a component; only one of their texts is compared with others.
 
     Equal sets are collapsed first. In each band bucket every set is compared with the smallest id; then those that
     are not connected with it are compared with the whole bucket, in blocks. So no candidate pair is lost.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    signed = saved(signatures(docs.where("doc_id IS NOT NULL"), size))
+    given = saved(signatures(docs.where("doc_id IS NOT NULL"), size))
+    repeated = saved(given.groupBy("doc_id").agg(F.min("text_id").alias("first"), F.count("*").alias("rows")).where("rows > 1").drop("rows"))
+    signed, docs_once = one_per_id(given, repeated), one_per_id(docs.withColumn("text_id", F.xxhash64("text")), repeated)
     sets = saved(signed.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1"))
     copies = saved(signed.join(sets, "set_id").where("doc_id > b").select(F.col("doc_id").alias("a"), "b"))
     single = signed.where("set_id IS NOT NULL").join(copies, signed["doc_id"] == copies["a"], "left_anti")
@@ -162,7 +170,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     )
     hubs = saved(bands.groupBy("band").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last").select("band", "hub"))
     members = saved(bands.join(hubs, "band"))
-    texts = saved(docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
+    texts = saved(docs_once.select("doc_id", "text").join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
     pairs = members.where("doc_id > hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
     links = saved(copies.union(verified(pairs, signed, texts, size, percent)))
     found = saved(components(links))
@@ -171,7 +179,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     if not more.isEmpty():
         found = saved(components(links.union(more)))
     label = F.coalesce("component_id", "doc_id")
-    known = signed.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+    known = given.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", label.alias("component_id"), (label == F.col("doc_id")).alias("kept")
     )
     unknown = signatures(docs.where("doc_id IS NULL").select(F.lit(0).cast("long").alias("doc_id"), "text"), size)

@@ -79,6 +79,16 @@ def test_odd_documents(spark, prose):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_stay_as_many(spark, prose):
+    """Two near copies, five rows each, and an id with another text."""
+    words = prose(60, 3).split()
+    data = [(1, " ".join(words))] * 5 + [(2, " ".join([*words[:-1], "end"]))] * 5 + [(2, prose(60, 9)), (3, prose(60, 5))]
+    found = near_duplicates(spark.createDataFrame(data, "doc_id long, text string")).select("doc_id", "component_id").collect()
+    assert sorted(map(tuple, found)) in ([(1, 1)] * 5 + [(2, 1)] * 6 + [(3, 3)], [(1, 1)] * 5 + [(2, 2)] * 6 + [(3, 3)])
+    vectors = spark.createDataFrame([(1, [1.0, 0.0])] * 3 + [(2, [1.0, 0.1]), (4, None), (4, None)], "vec_id long, embedding array<double>")
+    assert sorted(map(tuple, near_vectors(vectors).collect())) == [(1, 3, 1, True)] * 3 + [(2, 3, 1, False)] + [(4, 0, 4, True)] * 2
+
+
 def test_vectors_match_brute_force(spark, small_dir):
     rows = spark.read.parquet(f"{small_dir}/embeddings.parquet").collect()
     good = {r["vec_id"]: np.array(r["embedding"], float) for r in rows if r["embedding"] and None not in r["embedding"]}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -20,8 +21,8 @@ def rows(prose):
 
 def test_rows_are_numbered_by_doc_id(spark, rows):
     for parts in (1, 5):
-        found = sorted(corpus_pipeline.numbered(spark.createDataFrame(rows, SCHEMA).repartition(parts)).collect(), key=lambda r: r["row_id"])
-        assert [r["row_id"] for r in found] == list(range(len(rows)))
+        found = sorted(corpus_pipeline.numbered(spark.createDataFrame(rows, SCHEMA).repartition(parts)).collect(), key=lambda r: r[corpus_pipeline.ROW])
+        assert [r[corpus_pipeline.ROW] for r in found] == list(range(len(rows)))
         assert [r["doc_id"] for r in found] == [7, 7, 7, 8, 8, *range(10, 30), None, None]
 
 
@@ -34,6 +35,17 @@ def test_stages_with_null_and_repeated_ids(spark, rows):
     assert seen == [every, Counter(set(every)), Counter(set(every))]
 
 
+def test_extra_columns_stay(spark, rows):
+    """Also those with names that the stages use themselves."""
+    extra = ["size", "start", "place", "copy", "row_id", "part", "taken", "kept", "spans", "cut", "n_words", "n_removed"]
+    docs = spark.createDataFrame(rows, SCHEMA).withColumns({name: F.concat(F.lit(name), F.col("source")) for name in extra})
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = corpus_pipeline.saved(stage(spark, docs, ""))
+        assert docs.count() > 0 and [c for c in docs.columns if c != corpus_pipeline.ROW] == [*(c.split()[0] for c in SCHEMA.split(", ")), *extra]
+        assert docs.where(" AND ".join(f"{name} = concat('{name}', source)" for name in extra)).count() == docs.count()
+    assert corpus_pipeline.to_tokens(spark, docs.limit(0), "").count() == 0
+
+
 def test_copies_of_repeated_rows_stay_within_their_limit(spark, rows):
     docs = corpus_pipeline.saved(corpus_pipeline.numbered(spark.createDataFrame(rows, SCHEMA)))
     mixed = corpus_pipeline.mix_sources(spark, docs, "")
