@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter, defaultdict
 
 import pytest
 
-from linkgraph.llm.license_scan import PHRASES, find_notices, license_notices
+from linkgraph.llm.license_scan import NOTICES, PHRASES, Phrase, find_notices, license_notices
 from linkgraph.llm.quality_rules import judge, quality_rules
 from linkgraph.llm.source_mixing import mix, source_mix
 from linkgraph.llm.url_verdicts import judge_urls, url_verdicts
@@ -121,6 +122,36 @@ def test_license_phrases(spark, small_dir, prose):
     assert found[4] == [("reserved", True, 1, 0)] and found[6] == [("gpl", True, 0, 0), ("gpl", True, 3, 0)] and found[7] == [("gpl", False, 0, 1)]
 
 
+def test_licences_are_told_apart(spark):
+    wanted = {
+        "released under the MPL license": ["mpl"],
+        "under the main license": [],
+        "under the MIT licence, as is": ["mit"],
+        "Creative Commons Attribution NonCommercial 4.0": ["cc-by-nc"],
+        "Creative Comons Attribution-NonCommercial-ShareAlike": ["cc-by-nc-sa"],
+        "creative commons attribution; mozilla public license": ["cc-by", "mpl"],
+        "some other public license": [],
+    }
+    docs = spark.createDataFrame([(t,) for t in wanted], "text string")
+    assert {r["text"]: [n["label"] for n in r["notices"]] for r in find_notices(docs).collect()} == wanted
+    own = find_notices(docs, {"under the MAIN license": "main"}).collect()
+    assert [[n["label"] for n in r["notices"]] for r in own if r["notices"]] == [["main"]] and find_notices(docs.limit(0)).count() == 0
+
+
+def test_fuzzy_search_matches_a_search_at_every_place():
+    pick = random.Random(8)
+    phrases = [Phrase(text, label, False) for text, label in NOTICES.items()]
+    for phrase in phrases * 12:
+        text = list(phrase.text)
+        for _ in range(pick.randint(0, phrase.edits + 1)):
+            at = pick.randrange(len(text))
+            text[at : at + pick.randint(0, 1)] = pick.choice(["", "x", "q"])
+        data = f" one two {' '.join(''.join(text).split())} three ".encode()
+        near = [m for at in range(len(data)) if (m := phrase.near.match(data, at))]
+        near = [m for m in near if all(word in m[0] for word in phrase.fixed)]
+        assert bool(list(phrase.places(data))) == bool(near), (phrase.text, data)
+
+
 def test_license_notices_end_where_the_text_does(spark):
     texts = ["x general pubic license y", "generalpublic license y", "a gen eral public license y", "cc by cc by", "all rights reserved"]
     rows = find_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
