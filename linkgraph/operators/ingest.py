@@ -19,13 +19,22 @@ CLAIM_COLUMNS = ["gene_symbol", "drug_name", "interaction_type", "ensembl_id", "
 
 
 def ingest_interactions(claims: DataFrame) -> DataFrame:
-    """Cleaned drug-gene claims, one row per distinct cleaned row over all six columns, and pmids if the claims have it.
+    """Cleaned drug-gene claims, one row per distinct cleaned row over all six columns."""
+    return _clean_claims(claims).distinct()
 
-    Each text column is trimmed once; the missing tests and the cleaned value
-    both read the trimmed column.
+
+def claims_with_publications(claims: DataFrame) -> DataFrame:
+    """The rows of ``ingest_interactions`` and pmids, all publications of the claims that became one row.
+
+    Only claims from text files have such lists (``pmids``).
     """
+    lists = F.array_sort(F.array_distinct(F.flatten(F.collect_list("pmids"))))
+    return _clean_claims(claims, "pmids").groupBy(*CLAIM_COLUMNS).agg(lists.alias("pmids"))
+
+
+def _clean_claims(claims: DataFrame, *lists: str) -> DataFrame:
+    """Each text column is trimmed once; the missing tests and the cleaned value both read the trimmed column."""
     text = [c for c in CLAIM_COLUMNS if c != "pmid"]
-    lists = [c for c in claims.columns if c == "pmids"]
     return (
         claims.select(*[strip_ws(c).alias(c) for c in text], F.col("pmid").cast("bigint").alias("pmid"), *lists)
         .where(~is_missing_trimmed("gene_symbol") & ~is_missing_trimmed("drug_name"))
@@ -40,7 +49,6 @@ def ingest_interactions(claims: DataFrame) -> DataFrame:
             "pmid",
             *lists,
         )
-        .distinct()
     )
 
 

@@ -156,8 +156,10 @@ class GraphBuild:
     @cached_property
     def claim_edges(self) -> DataFrame:
         """Drug-gene edges with the database and the publications of their claim."""
-        kept = ("claim_source", "pmid", *[c for c in self.resolved_claims.columns if c == "pmids"])
-        return mapping.edges_drug_gene(mapping.map_predicates(self.resolved_claims, self.predicates, *kept), *kept)
+        kept, claims = ["claim_source", "pmid"], self.resolved_claims
+        if "pmids" in self.inputs.claims.columns:
+            kept, claims = [*kept, "pmids"], mapping.resolve_by_symbol(ingest.claims_with_publications(self.inputs.claims), self.by_symbol)
+        return mapping.edges_drug_gene(mapping.map_predicates(claims, self.predicates, *kept), *kept)
 
     @cached_property
     def association_edges(self) -> DataFrame:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from linkgraph.functions.text import clean_text
 
@@ -65,6 +65,21 @@ def sniff_delimiter(spark: SparkSession, path: str) -> str:
     return best[2] if best[0] > 0 else ","
 
 
+#: Stored types that Spark reads as another type without a cast.
+WIDENED = {("int", "bigint"), ("smallint", "int"), ("smallint", "bigint"), ("float", "double")}
+
+
+def declared_schema(stored: StructType, roles: list[Role], found: dict[str, str | None]) -> StructType:
+    """The columns that carry a role, with the role's type; one that is stored in a type Spark can't read so keeps it, and is cast later."""
+    fields = {}
+    for role in roles:
+        if found[role.name] is not None:
+            own = stored[found[role.name]].dataType
+            fits = own == role.dtype or (own.simpleString(), role.dtype.simpleString()) in WIDENED
+            fields[found[role.name]] = StructField(found[role.name], role.dtype if fits else own)
+    return StructType(list(fields.values()))
+
+
 def read_raw(
     spark: SparkSession,
     path: str,
@@ -153,8 +168,10 @@ def read_table(
     index, ordered by file), used where a later row must win over an earlier one.
     """
     raw = read_raw(spark, path, fmt=fmt, sep=sep)
-    stored = dict(raw.dtypes)
     found = resolve_roles(raw.columns, roles, table)
+    if (fmt or format_of(path)) == "parquet":
+        raw = spark.read.schema(declared_schema(raw.schema, roles, found)).parquet(path)
+    stored = dict(raw.dtypes)
     cols = [
         (_value(r, F.col(f"`{found[r.name]}`"), stored[found[r.name]]) if found[r.name] is not None else F.lit(None))
         .cast(r.dtype)

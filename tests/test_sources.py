@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from linkgraph.operators.ingest import CLAIM_COLUMNS, claims_with_publications, ingest_interactions
 from linkgraph.sources import read_associations, read_claims, read_crosswalk
 from linkgraph.sources.tables import canonical_header, format_of, resolve_roles, sniff_delimiter
 
@@ -112,4 +113,22 @@ def test_all_publications_of_text_claims_stand_behind_an_edge(spark, scratch_dir
     for name, text in tables.items():
         write(os.path.join(scratch_dir, f"{name}.tsv"), text)
     rows = {r.knowledge_source: (r.n_edges, r.publications) for r in q.edge_evidence(spark, scratch_dir).collect()}
-    assert rows == {"DGIdb": (3, [123, 456, 789]), "OpenTargets": (1, [])}
+    # The first two claims are equal in all six columns, so they are one edge with the publications of both.
+    assert rows == {"DGIdb": (2, [123, 456, 789]), "OpenTargets": (1, [])}
+
+
+def test_parquet_is_read_with_the_declared_types(spark, scratch_dir):
+    for kind, value in (("int", 7), ("bigint", 7), ("string", "7"), ("string", " ")):
+        path = os.path.join(scratch_dir, f"{kind}{value}.parquet")
+        spark.createDataFrame([("A", "x", value, 1.5)], f"`Gene Name` string, drug string, pmid {kind}, other double").write.parquet(path)
+        claims = read_claims(spark, path)
+        assert dict(claims.dtypes)["pmid"] == "bigint"
+        assert [tuple(r) for r in claims.select("gene_symbol", "drug_name", "pmid").collect()] == [("A", "x", None if value == " " else 7)]
+
+
+def test_publications_of_repeated_text_claims_are_united(spark, scratch_dir):
+    rows = ["A,x,inhibitor,123", "A, x ,inhibitor,\"123,456\"", "A,x,inhibitor,9"]
+    claims = read_claims(spark, write(os.path.join(scratch_dir, "c.csv"), "gene,drug,interaction_type,pmids\n" + "\n".join(rows) + "\n"))
+    assert ingest_interactions(claims).columns == CLAIM_COLUMNS
+    assert sorted(r["pmid"] for r in ingest_interactions(claims).collect()) == [9, 123]
+    assert sorted((r["pmid"], r["pmids"]) for r in claims_with_publications(claims).collect()) == [(9, [9]), (123, [123, 456])]
