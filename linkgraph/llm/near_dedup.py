@@ -159,7 +159,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     given = saved(signatures(docs.where("doc_id IS NOT NULL"), size))
     repeated = saved(given.groupBy("doc_id").agg(F.min("text_id").alias("first"), F.count("*").alias("rows")).where("rows > 1").drop("rows"))
-    signed, docs_once = one_per_id(given, repeated), one_per_id(docs.withColumn("text_id", F.xxhash64("text")), repeated)
+    signed, docs_once = given, docs
+    if not repeated.isEmpty():
+        signed, docs_once = saved(one_per_id(given, repeated)), one_per_id(docs.withColumn("text_id", F.xxhash64("text")), repeated)
     sets = saved(signed.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1"))
     copies = saved(signed.join(sets, "set_id").where("doc_id > b").select(F.col("doc_id").alias("a"), "b"))
     single = signed.where("set_id IS NOT NULL").join(copies, signed["doc_id"] == copies["a"], "left_anti")
