@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_folder(spark: SparkSession) -> str:
     """A new folder name below the session's ``spark.checkpoint.dir``.
 
-    A session without that setting gets a temporary folder, which suits local runs only.
+    A local session without that setting gets a temporary folder. On a cluster each machine would write to its own disk, so it is an error.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not base:
         base = tempfile.mkdtemp(prefix="linkgraph-checkpoints-")
         spark.sparkContext.setCheckpointDir(base)
