@@ -1,4 +1,4 @@
-"""Command line: ``python -m linkgraph <build|gate|sample|labels|index|find|neighborhood> ...``."""
+"""Command line: ``python -m linkgraph <build|update|gate|sample|labels|index|find|neighborhood> ...``."""
 
 from __future__ import annotations
 
@@ -23,6 +23,10 @@ def main(argv: list[str] | None = None) -> int:
     b.add_argument("--no-ontology", action="store_true", help="skip normalization and the first naming pass")
     b.add_argument("--no-label-cache", action="store_true", help="skip the second naming pass")
 
+    u = sub.add_parser("update", help="bring a stored graph up to a new delivery of both sources")
+    u.add_argument("--inputs", required=True, help="folder with the new delivery and the same lookup tables as before")
+    u.add_argument("--root", required=True, help="folder of the graph's versions; the first update starts it")
+
     g = sub.add_parser("gate", help="check a written graph; exit status 1 when it fails")
     g.add_argument("--graph", required=True)
     g.add_argument("--model-terms", required=True)
@@ -68,6 +72,11 @@ def main(argv: list[str] | None = None) -> int:
         )
         print(json.dumps(stats, default=str, indent=2))
         return 0
+    if args.cmd == "update":
+        from linkgraph.plans.update_job import run_update
+
+        print(json.dumps({"changed_edges": run_update(spark, args.inputs, args.root).count()}))
+        return 0
     if args.cmd == "gate":
         from linkgraph.plans.gate_job import gate_passed, run_gate
 

@@ -18,14 +18,17 @@ from linkgraph.sources.files import exists, names_in
 _VERSION = re.compile(r"^v(\d{6})$")
 
 
-def version_paths(root: str) -> list[tuple[int, str]]:
-    """Committed versions under ``root`` as (number, path), oldest first."""
+def version_paths(root: str, last_table: str = "") -> list[tuple[int, str]]:
+    """Committed versions under ``root`` as (number, path), oldest first.
+
+    ``last_table``: the table that is written last, where a version is a folder of tables.
+    """
     spark = SparkSession.active()
     out = []
     for name in names_in(spark, root):
         m = _VERSION.match(name)
         path = os.path.join(root, name)
-        if m and exists(spark, os.path.join(path, "_SUCCESS")):
+        if m and exists(spark, os.path.join(path, last_table, "_SUCCESS")):
             out.append((int(m.group(1)), path))
     return sorted(out)
 
