@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from linkgraph.llm.repeats import Windows, merged, repeated_spans, with_results, with_spans
 
+#: Words of the shortest strings that are compared; what is repeated goes on to strings of twice the length, up to whole windows.
+SHORTEST = 3
 WORD_AND_GAP = re.compile(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
 
 
@@ -19,6 +21,14 @@ def word_names(text: str) -> np.ndarray:
     return pd.util.hash_array(np.array(text.encode().split(), dtype=object), categorize=False)
 
 
+def doubling_blocks(length: int) -> tuple[int, ...]:
+    """The blocks of windows whose shared strings have SHORTEST words, then twice as many each, and at last ``length``."""
+    sizes = [min(SHORTEST, length)]
+    while sizes[-1] < length:
+        sizes.append(min(2 * sizes[-1], length))
+    return tuple(length - size + 1 for size in sizes)
+
+
 def remove_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
     """Cuts every word in a window of ``length`` words that also starts in a document with a smaller id.
 
@@ -29,8 +39,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 13) -> DataFrame:
     what is cut from one is cut at the same words from the others; ids should be distinct.
     """
     known = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    blocks = tuple(dict.fromkeys((max(1, length - 2), 1)))
-    spans = repeated_spans(known, Windows(length, blocks), word_names, after_smaller_id=True)
+    spans = repeated_spans(known, Windows(length, doubling_blocks(length)), word_names, after_smaller_id=True)
 
     @F.pandas_udf("text string, n_words long, n_removed long")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
