@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from linkgraph.llm.repeats import Windows, merged, repeated_spans, with_results, with_spans
 
 #: Words of the shortest strings that are compared; what is repeated goes on to strings of twice the length, up to whole windows.
-SHORTEST = 3
+SHORTEST = 7
 WORD_AND_GAP = re.compile(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
 
 
