@@ -245,7 +245,7 @@ def edge_predicate_counts(spark, data_dir) -> DataFrame:
 
 
 def vocab_violations(spark, data_dir) -> DataFrame:
-    return graph(spark, data_dir).vocab_violations()
+    return graph(spark, data_dir).as_sets.vocab_violations()
 
 
 def naming_gate(spark, data_dir, allow: int = 0, category: str = mapping.DISEASE) -> DataFrame:
@@ -253,7 +253,7 @@ def naming_gate(spark, data_dir, allow: int = 0, category: str = mapping.DISEASE
 
 
 def quality_gate(spark, data_dir, allow: int = 0) -> DataFrame:
-    g = graph(spark, data_dir)
+    g = graph(spark, data_dir).as_sets
     return quality.quality_gate(g.vocab_violations(), g.naming_gate(allow))
 
 
