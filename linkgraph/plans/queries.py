@@ -199,15 +199,15 @@ def name_primary(spark, data_dir) -> DataFrame:
 
 
 def naming_report(spark, data_dir) -> DataFrame:
-    return graph(spark, data_dir).naming_report
+    return graph(spark, data_dir).as_sets.naming_report
 
 
 def naming_coverage(spark, data_dir) -> DataFrame:
-    return naming.naming_coverage(graph(spark, data_dir).naming_report)
+    return naming.naming_coverage(graph(spark, data_dir).as_sets.naming_report)
 
 
 def category_suggestions(spark, data_dir) -> DataFrame:
-    return naming.category_suggestions(graph(spark, data_dir).naming_report)
+    return naming.category_suggestions(graph(spark, data_dir).as_sets.naming_report)
 
 
 def graph_build_nodes(spark, data_dir) -> DataFrame:
