@@ -268,7 +268,7 @@ def gene_path_fanout(spark, data_dir) -> DataFrame:
 
 
 def predicate_path_counts(spark, data_dir) -> DataFrame:
-    return paths.predicate_path_counts(graph(spark, data_dir).final_edges)
+    return paths.predicate_path_counts(graph(spark, data_dir).as_sets.final_edges)
 
 
 def disease_drug_reach(spark, data_dir) -> DataFrame:
