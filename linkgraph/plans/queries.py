@@ -227,11 +227,11 @@ def unnamed_by_prefix(spark, data_dir) -> DataFrame:
 
 
 def gene_synonyms(spark, data_dir) -> DataFrame:
-    return graph(spark, data_dir).synonyms
+    return graph(spark, data_dir).as_sets.synonyms
 
 
 def alias_stats(spark, data_dir) -> DataFrame:
-    return aliases.alias_stats(graph(spark, data_dir).synonyms)
+    return aliases.alias_stats(graph(spark, data_dir).as_sets.synonyms)
 
 
 # checks and summaries
