@@ -125,11 +125,11 @@ def build_edges(spark, data_dir) -> DataFrame:
 
 
 def gene_nodes(spark, data_dir) -> DataFrame:
-    return graph(spark, data_dir).gene_nodes
+    return graph(spark, data_dir).as_sets.gene_nodes
 
 
 def build_nodes(spark, data_dir) -> DataFrame:
-    return graph(spark, data_dir).nodes
+    return graph(spark, data_dir).as_sets.nodes
 
 
 def mapping_stats(spark, data_dir) -> DataFrame:
@@ -141,7 +141,7 @@ def unresolved_gene_keys(spark, data_dir) -> DataFrame:
 
 
 def connecting_genes(spark, data_dir) -> DataFrame:
-    return paths.connecting_genes(graph(spark, data_dir).edges)
+    return paths.connecting_genes(graph(spark, data_dir).as_sets.edges)
 
 
 # ontology and normalization
@@ -174,7 +174,7 @@ def normalize_report(spark, data_dir) -> DataFrame:
 
 
 def normalize_nodes(spark, data_dir) -> DataFrame:
-    return graph(spark, data_dir).normalized_nodes
+    return graph(spark, data_dir).as_sets.normalized_nodes
 
 
 def normalize_edges(spark, data_dir) -> DataFrame:
@@ -191,11 +191,11 @@ def label_cache_scan(spark, data_dir) -> DataFrame:
 
 
 def unlabeled_flag(spark, data_dir) -> DataFrame:
-    return naming.unlabeled_flag(graph(spark, data_dir).normalized_nodes)
+    return naming.unlabeled_flag(graph(spark, data_dir).as_sets.normalized_nodes)
 
 
 def name_primary(spark, data_dir) -> DataFrame:
-    return graph(spark, data_dir).primary_nodes
+    return graph(spark, data_dir).as_sets.primary_nodes
 
 
 def naming_report(spark, data_dir) -> DataFrame:
@@ -211,7 +211,7 @@ def category_suggestions(spark, data_dir) -> DataFrame:
 
 
 def graph_build_nodes(spark, data_dir) -> DataFrame:
-    return graph(spark, data_dir).final_nodes
+    return graph(spark, data_dir).as_sets.final_nodes
 
 
 def graph_build_edges(spark, data_dir) -> DataFrame:
@@ -237,7 +237,7 @@ def alias_stats(spark, data_dir) -> DataFrame:
 # checks and summaries
 def graph_summary(spark, data_dir) -> DataFrame:
     g = graph(spark, data_dir)
-    return quality.graph_summary(g.final_nodes, g.final_edges)
+    return quality.graph_summary(g.as_sets.final_nodes, g.final_edges)
 
 
 def edge_predicate_counts(spark, data_dir) -> DataFrame:
@@ -259,12 +259,12 @@ def quality_gate(spark, data_dir, allow: int = 0) -> DataFrame:
 
 # graph queries
 def drug_disease_paths(spark, data_dir, predicate: str | None = None) -> DataFrame:
-    g = graph(spark, data_dir)
+    g = graph(spark, data_dir).as_sets
     return paths.drug_disease_paths(g.final_edges, g.final_nodes, predicate)
 
 
 def gene_path_fanout(spark, data_dir) -> DataFrame:
-    return paths.gene_path_fanout(graph(spark, data_dir).final_edges)
+    return paths.gene_path_fanout(graph(spark, data_dir).as_sets.final_edges)
 
 
 def predicate_path_counts(spark, data_dir) -> DataFrame:
@@ -272,12 +272,12 @@ def predicate_path_counts(spark, data_dir) -> DataFrame:
 
 
 def disease_drug_reach(spark, data_dir) -> DataFrame:
-    return paths.disease_drug_reach(graph(spark, data_dir).final_edges)
+    return paths.disease_drug_reach(graph(spark, data_dir).as_sets.final_edges)
 
 
 def neighborhood(spark, data_dir, gene: str = HUB_GENE, max_drugs: int = 8, max_diseases: int = 10) -> DataFrame:
     g = graph(spark, data_dir)
-    return paths.neighborhood(g.final_edges, g.final_nodes, gene, max_drugs, max_diseases)
+    return paths.neighborhood(g.final_edges, g.as_sets.final_nodes, gene, max_drugs, max_diseases)
 
 
 # connected sampling
@@ -340,7 +340,7 @@ def label_cache_rebuild(spark, data_dir) -> DataFrame:
 # curation reports
 def dangling_edges(spark, data_dir) -> DataFrame:
     g = graph(spark, data_dir)
-    return quality.dangling_edges(g.final_nodes, g.final_edges)
+    return quality.dangling_edges(g.as_sets.final_nodes, g.final_edges)
 
 
 def unmapped_type_counts(spark, data_dir) -> DataFrame:
@@ -361,7 +361,7 @@ def drug_spellings(spark, data_dir) -> DataFrame:
 
 
 def naming_by_category(spark, data_dir, allow: int = 0) -> DataFrame:
-    return quality.naming_by_category(graph(spark, data_dir).final_nodes, allow)
+    return quality.naming_by_category(graph(spark, data_dir).as_sets.final_nodes, allow)
 
 
 def gene_key_suggestions(spark, data_dir) -> DataFrame:
@@ -414,7 +414,7 @@ def edge_evidence(spark, data_dir) -> DataFrame:
 
 def drug_disease_ranking(spark, data_dir, k: int = 10) -> DataFrame:
     g = graph(spark, data_dir)
-    return evidence.drug_disease_ranking(g.drug_gene_edges, g.edge_evidence, g.final_disease_nodes, k)
+    return evidence.drug_disease_ranking(g.as_sets.drug_gene_edges, g.edge_evidence, g.final_disease_nodes, k)
 
 
 def qualified_edges(spark, data_dir) -> DataFrame:
@@ -423,9 +423,9 @@ def qualified_edges(spark, data_dir) -> DataFrame:
 
 def graph_components(spark, data_dir) -> DataFrame:
     g = graph(spark, data_dir)
-    return components.graph_components(g.final_nodes, g.final_edges)
+    return components.graph_components(g.as_sets.final_nodes, g.final_edges)
 
 
 def category_split_edges(spark, data_dir) -> DataFrame:
     g = graph(spark, data_dir)
-    return run_category_split(g.final_nodes, g.final_edges, g.inputs.model_terms, shared_folder(spark))[1]
+    return run_category_split(g.as_sets.final_nodes, g.final_edges, g.inputs.model_terms, shared_folder(spark))[1]

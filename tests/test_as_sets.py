@@ -15,7 +15,7 @@ def test_edges_and_nodes_are_the_same(spark, small_dir):
         assert set(quick.collect()) == set(whole.collect())
 
 
-@pytest.mark.parametrize("name", ["quality_gate", "category_suggestions", "predicate_path_counts", "gene_synonyms"])
+@pytest.mark.parametrize("name", ["quality_gate", "category_suggestions", "predicate_path_counts", "gene_synonyms", "gene_path_fanout"])
 def test_only_columns_of_the_answer_are_read(spark, small_dir, name):
     """Publications would tell repeated claims apart; here they aren't needed."""
     plan = getattr(queries, name)(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
