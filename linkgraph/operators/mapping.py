@@ -214,17 +214,25 @@ def mapping_stats(resolved_claims: DataFrame, predicates: DataFrame, unresolved:
     ).select("unmapped_predicates", n_keys.alias("genes_without_id"))
 
 
-def unmapped_type_counts(resolved_claims: DataFrame, predicates: DataFrame) -> DataFrame:
+def claim_counts(clean_claims: DataFrame) -> DataFrame:
+    """Cleaned claims counted (``n``) by symbol and interaction type, so that genes are looked up once per group, not per claim."""
+    return clean_claims.groupBy("gene_symbol", "interaction_type").agg(F.count(F.lit(1)).alias("n"))
+
+
+def unmapped_type_counts(resolved_counts: DataFrame, predicates: DataFrame) -> DataFrame:
     """Interaction types (trimmed, lower case) of resolved claims with no predicate, with claim counts.
 
+    ``resolved_counts`` are symbol-resolved ``claim_counts``.
+
     ``in_map`` tells whether the type is listed in the predicate map with an
     empty target (a deliberate gap) or missing from it (a term to review).
     """
-    listed = predicates.select("source_relationship", F.col("predicate").alias("_p"), F.lit(True).alias("_in"))
+    mapped = predicates.where(F.col("predicate").isNotNull()).select(F.col("source_relationship").alias("_type"))
+    listed = predicates.select("source_relationship", F.lit(True).alias("_in"))
     return (
-        resolved_claims.groupBy(F.lower("interaction_type").alias("source_relationship"))
-        .agg(F.count(F.lit(1)).alias("n_claims"))
+        resolved_counts.join(mapped, F.lower("interaction_type") == F.col("_type"), "left_anti")
+        .groupBy(F.lower("interaction_type").alias("source_relationship"))
+        .agg(F.sum("n").alias("n_claims"))
         .join(listed, "source_relationship", "left")
-        .where(F.col("_p").isNull())
         .select("source_relationship", "n_claims", F.coalesce("_in", F.lit(False)).alias("in_map"))
     )

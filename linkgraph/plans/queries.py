@@ -345,7 +345,7 @@ def dangling_edges(spark, data_dir) -> DataFrame:
 
 def unmapped_type_counts(spark, data_dir) -> DataFrame:
     g = graph(spark, data_dir)
-    return mapping.unmapped_type_counts(g.resolved_claims, g.predicates)
+    return mapping.unmapped_type_counts(mapping.resolve_by_symbol(mapping.claim_counts(g.clean_claims), g.by_symbol), g.predicates)
 
 
 def normalization_collisions(spark, data_dir) -> DataFrame:

@@ -20,3 +20,8 @@ def test_only_columns_of_the_answer_are_read(spark, small_dir, name):
     """Publications would tell repeated claims apart; here they aren't needed."""
     plan = getattr(queries, name)(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert "pmid" not in re.sub(r"(?m)^.*Relation .*$", "", plan)
+
+
+def test_types_with_a_predicate_are_left_out_before_claims_are_dealt_out(spark, small_dir):
+    plan = queries.unmapped_type_counts(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan.split("RepartitionByExpression", 1)[1]
