@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linkgraph.functions import search_key
 from linkgraph.operators.mapping import GENE_DISEASE_SOURCE, gene_id
+from linkgraph.sinks.shared import saved
 
 #: Characters of the pieces by which two interaction types are compared.
 GRAM = 3
@@ -94,9 +95,11 @@ def mapping_proposals(resolved_claims: DataFrame, mapped_claims: DataFrame, pred
     space or a plural s. Without any likeness the predicate seen most is proposed, and failing that the first of the vocabulary.
     """
     kind = F.lower("interaction_type").alias("term")
-    claims = resolved_claims.select(kind, "drug_name", "gene_id").join(predicates.select(F.col("source_relationship").alias("term")), "term", "left_anti")
-    unknown = claims.groupBy("term").agg(F.count("*").alias("n_claims"))
-    seen = (
+    listed = predicates.select(F.col("source_relationship").alias("_type"))
+    claims = resolved_claims.join(listed, F.lower("interaction_type") == F.col("_type"), "left_anti").select(kind, "drug_name", "gene_id")
+    # Both have few rows, and each is read several times.
+    unknown = saved(claims.groupBy("term").agg(F.count("*").alias("n_claims")))
+    seen = saved(
         claims.distinct()
         .join(mapped_claims.select("drug_name", "gene_id", "predicate").distinct(), ["drug_name", "gene_id"])
         .groupBy("term", "predicate")

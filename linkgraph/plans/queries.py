@@ -371,7 +371,7 @@ def gene_key_suggestions(spark, data_dir) -> DataFrame:
 
 def mapping_proposals(spark, data_dir) -> DataFrame:
     g = graph(spark, data_dir)
-    return suggestions.mapping_proposals(g.resolved_claims, g.mapped_claims, g.predicates, g.inputs.model_terms)
+    return suggestions.mapping_proposals(g.resolved_claims, g.as_sets.mapped_claims, g.predicates, g.inputs.model_terms)
 
 
 def disease_match_candidates(spark, data_dir) -> DataFrame:

@@ -45,3 +45,8 @@ def test_proposals_for_given_claims(spark, medium_dir):
     missing = {r["source_relationship"] for r in q.unmapped_type_counts(spark, medium_dir).where("NOT in_map").collect()}
     assert {r["interaction_type"] for r in rows} == missing and len(rows) == len(missing)
     assert all(r["predicate"] and 0 <= r["score"] <= 1 for r in rows)
+
+
+def test_claims_are_summed_up_once_for_all_steps(spark, small_dir):
+    """What the steps share is stored, so the result no longer reads the claims."""
+    assert "gene_symbol" not in q.mapping_proposals(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
