@@ -17,7 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkgraph.operators import mapping, normalize
+from linkgraph.operators import ingest, mapping, normalize
 from linkgraph.operators.mapping import EDGE_COLUMNS, NODE_COLUMNS
 from linkgraph.plans.build_job import EDGES, NODES
 from linkgraph.plans.graph import BuildOptions, GraphBuild
@@ -46,18 +46,23 @@ def reference_digests(g: GraphBuild) -> DataFrame:
 
 
 def row_steps(rows: DataFrame, log: DataFrame | None) -> DataFrame:
-    """The distinct ``rows`` that ``log`` doesn't hold (step 1), and those that only ``log`` holds (step -1)."""
-    steps = rows.withColumn("step", F.lit(1))
+    """The ``rows`` that ``log`` doesn't hold (step 1), and those that only ``log`` holds (step -1), each once.
+
+    ``rows`` may repeat: repeats are removed and rows compared in the one pass that deals out both.
+    """
+    both = rows.withColumns({"given": F.lit(1), "known": F.lit(0)})
     if log is not None:
-        steps = steps.unionByName(log.withColumn("step", -F.col("step")))
-    return steps.groupBy(*rows.columns).agg(F.sum("step").cast("int").alias("step")).where("step <> 0")
+        both = both.unionByName(log.select(*rows.columns, F.lit(0).alias("given"), F.col("step").alias("known")))
+    both = both.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *rows.columns)
+    return both.groupBy(*rows.columns).agg((F.max("given") - F.sum("known")).cast("int").alias("step")).where("step <> 0")
 
 
 def derived_steps(g: GraphBuild, claims: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """What source rows with a ``step`` add to and take from the number of each final edge and of each node's reasons."""
     claims = mapping.resolve_by_symbol(claims, g.by_symbol)
     pairs = mapping.resolve_by_accession(pairs, g.by_accession)
-    drug_gene = mapping.edges_drug_gene(mapping.map_predicates(claims, g.predicates, "step"), "step")
+    mapped = mapping.map_predicates(claims, g.predicates, "step")
+    drug_gene = mapping.edges_drug_gene(mapped, "step")
     gene_disease = mapping.edges_gene_disease(pairs, "step")
     reason = lambda rows, kind, node, name: rows.select(F.lit(kind).alias("kind"), F.col(node).alias("id"), name.alias("name"), "step")
     support = (
@@ -70,13 +75,16 @@ def derived_steps(g: GraphBuild, claims: DataFrame, pairs: DataFrame) -> tuple[D
         .where("step <> 0")
     )
     node_id = F.col("id")
-    edges = drug_gene.unionByName(gene_disease)
+    edges = gene_disease
     if g.has_ontology:
         report = normalize.normalize_report(mapping.disease_nodes(gene_disease), g.xref_unique)
         edges = normalize.normalize_edges(edges, report)
         support = support.join(report.where("normalized").select(F.col("source_id").alias("id"), "mondo_id"), "id", "left")
         node_id = F.coalesce("mondo_id", "id")
-    edges = edges.groupBy(*EDGE_COLUMNS).agg(F.sum("step").alias("step")).where("step <> 0")
+    # Claims are summed up before they become edges, so that what all edges have in common is not moved with each.
+    step = F.sum("step").alias("step")
+    mapped = mapped.groupBy(*[c for c in mapped.columns if c != "step"]).agg(step)
+    edges = mapping.edges_drug_gene(mapped, "step").unionByName(edges.groupBy(*EDGE_COLUMNS).agg(step)).where("step <> 0")
     return edges, support.withColumn("node_id", node_id).select(*SUPPORT, "step")
 
 
@@ -136,17 +144,19 @@ def run_update(spark: SparkSession, inputs: GraphInputs | str, root: str, option
         if changed:
             raise ValueError(f"{', '.join(changed)} changed since {root} was started; start a graph in a new folder")
 
-    claims = saved(row_steps(g.clean_claims, log(CLAIMS_LOG)))
-    pairs = saved(row_steps(g.clean_pairs, log(PAIRS_LOG)))
-    if versions and claims.isEmpty() and pairs.isEmpty():
-        return last(EDGE_CHANGES).limit(0)
+    claims = row_steps(ingest.cleaned_claims(g.inputs.claims), log(CLAIMS_LOG))
+    pairs = row_steps(ingest.cleaned_pairs(g.inputs.associations), log(PAIRS_LOG))
+    if versions:  # a new graph has no need to look before it writes
+        claims, pairs = saved(claims), saved(pairs)
+        if claims.isEmpty() and pairs.isEmpty():
+            return last(EDGE_CHANGES).limit(0)
 
-    edges, support = map(saved, derived_steps(g, claims, pairs))
     path = next_version_path(root)
-    write_table(spark.createDataFrame(list(references.items()), "name string, digest string"), os.path.join(path, REFERENCES))
-    for name, rows in ((CLAIMS_LOG, claims), (PAIRS_LOG, pairs), (SUPPORT_LOG, support)):
-        write_table(rows, os.path.join(path, name))
-    changes = spark.read.parquet(write_table(edge_changes(edges, last(EDGES)), os.path.join(path, EDGE_CHANGES)))
+    stored = lambda name, rows: spark.read.parquet(write_table(rows, os.path.join(path, name)))
+    stored(REFERENCES, spark.createDataFrame(list(references.items()), "name string, digest string"))
+    edges, support = derived_steps(g, stored(CLAIMS_LOG, claims), stored(PAIRS_LOG, pairs))
+    support = stored(SUPPORT_LOG, support)
+    changes = stored(EDGE_CHANGES, edge_changes(saved(edges) if versions else edges, last(EDGES)))
     write_table(changed_nodes(g, support, log(SUPPORT_LOG), last(NODES)), os.path.join(path, NODES))
     write_table(changed_edges(changes, last(EDGES)), os.path.join(path, EDGES))
     return changes

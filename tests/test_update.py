@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linkgraph.plans.build_job import EDGES, read_graph
 from linkgraph.plans.graph import GraphBuild
-from linkgraph.plans.update_job import run_update
+from linkgraph.plans.update_job import row_steps, run_update
 from linkgraph.sinks.versions import version_paths
 from linkgraph.sources.inputs import GraphInputs, load_inputs
 
@@ -59,3 +59,13 @@ def test_known_delivery_and_other_references(spark, small_dir, scratch_dir):
     fewer = GraphInputs(inputs.claims, inputs.associations, inputs.crosswalk.where("entrez_id > 5"), inputs.predicate_map, inputs.ontology, inputs.label_cache)
     with pytest.raises(ValueError, match="^crosswalk changed"):
         run_update(spark, fewer, scratch_dir)
+
+
+def test_rows_are_compared_while_repeats_are_removed(spark):
+    """All source rows are moved once, repeats included."""
+    given = spark.createDataFrame([("new",), ("new",), ("kept",), ("kept",), (None,), (None,)], "name string")
+    log = spark.createDataFrame([("kept", 1), ("gone", 1), ("back", 1), ("back", -1)], "name string, step int")
+    steps = row_steps(given, log)
+    assert steps._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert rows(steps) == Counter([("new", 1), (None, 1), ("gone", -1)])
+    assert rows(row_steps(given, None)) == Counter([("new", 1), ("kept", 1), (None, 1)])
