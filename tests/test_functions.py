@@ -33,6 +33,12 @@ def test_strip_one_sided_and_inner_white_space(spark):
     assert one_col(spark, values, strip_ws) == want
 
 
+def test_strip_looks_at_whole_characters(spark):
+    # "à" and "\u0120" end in the same byte as a no-break space.
+    values = ["xà", "à", "x\u0120", "x\u0120\u00a0", "x~", "x\x7f", "x\x85"]
+    assert one_col(spark, values, strip_ws) == ["xà", "à", "x\u0120", "x\u0120", "x~", "x\x7f", "x"]
+
+
 def test_strip_matches_python_strip_on_random_text(spark):
     import random
 
