@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkgraph.operators.mapping import CHEMICAL, DISEASE, GENE
@@ -38,13 +40,28 @@ def components(links: DataFrame) -> DataFrame:
         links = saved(star(larger).where("a > b").distinct())
 
 
+def named_components(links: DataFrame, number: Callable[[str], Column] = F.xxhash64) -> DataFrame:
+    """``components`` for ids that are texts. Links are followed between 64-bit numbers of the ids, which cost far less to sort and send.
+
+    If two ids ever get the same ``number``, the texts themselves are followed.
+    """
+    links = links.dropna()
+    ids = saved(links.select(F.explode(F.array("a", "b")).alias("id")).distinct().select("id", number("id").alias("number")))
+    if not ids.groupBy("number").count().where("count > 1").isEmpty():
+        return components(links)
+    found = components(links.select(number("a").alias("a"), number("b").alias("b")))
+    members = saved(ids.join(found.select(F.col("id").alias("number"), F.col("component_id").alias("part")), "number"))
+    names = members.groupBy("part").agg(F.min("id").alias("component_id"))
+    return members.join(names, "part").select("id", "component_id")
+
+
 def graph_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """One row per connected part of the graph, named by its smallest node id, with its drugs, genes, diseases and edges.
 
     A node without edges is a part of its own. Repeated edges are counted, but traced once.
     """
     edges = saved(edges.groupBy("subject", "object").agg(F.count("*").alias("n")))
-    found = saved(components(edges.select(F.col("subject").alias("a"), F.col("object").alias("b"))))
+    found = saved(named_components(edges.select(F.col("subject").alias("a"), F.col("object").alias("b"))))
     of = {c: F.count_if(F.col("category") == c) for c in (CHEMICAL, GENE, DISEASE)}
     component = F.coalesce("component_id", "id").alias("component")
     members = nodes.join(found, "id", "left").groupBy(component).agg(

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 
-from linkgraph.operators.components import graph_components
+from pyspark.sql import functions as F
+
+from linkgraph.operators.components import graph_components, named_components
 from linkgraph.operators.curation import graph_diff
 from linkgraph.plans import queries as q
 
@@ -47,6 +49,13 @@ def test_components_of_a_long_chain_and_single_nodes(spark):
     assert graph_components(nodes.limit(0), edges.limit(0)).count() == 0
 
 
+def test_components_are_named_by_their_smallest_id_even_if_numbers_clash(spark):
+    links = spark.createDataFrame([("b", "cc"), ("cc", "dd"), ("é", "a1"), ("x", "x"), ("b", None), (None, "a1")], "a string, b string")
+    want = {("b", "b"), ("cc", "b"), ("dd", "b"), ("é", "a1"), ("a1", "a1")}
+    assert {tuple(r) for r in named_components(links).collect()} == want
+    assert {tuple(r) for r in named_components(links, F.length).collect()} == want
+
+
 def test_graph_diff(spark):
     nodes = lambda rows: spark.createDataFrame(rows, "id string, name string")
     edges = lambda rows: spark.createDataFrame(rows, "subject string, object string")
