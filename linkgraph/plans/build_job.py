@@ -53,6 +53,8 @@ def run_build(
         **references,
     )
     g = GraphBuild(inputs, options)
+    # Source and publication only tell repeated claims apart.
+    g.__dict__["resolved_claims"] = g.resolved_claims.select("gene_id", "gene_symbol", "drug_name", "interaction_type")
     # Each of these feeds several outputs and statistics, and is computed once, in this order.
     shared = ["resolved_claims", "resolved_pairs", *["normalize_report"] * g.has_ontology, "normalized_nodes", "naming_report"]
     for name in shared:

@@ -113,7 +113,7 @@ class GraphBuild:
 
     @cached_property
     def mapping_stats(self) -> DataFrame:
-        return mapping.mapping_stats(self.resolved_claims, self.predicates, self.unresolved_keys)
+        return mapping.mapping_stats(self.resolved_claims, self.predicates, self.as_sets.unresolved_keys)
 
     # ontology and normalization
     @property
